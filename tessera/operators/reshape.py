@@ -20,4 +20,5 @@ def melt(df: DataFrame, ids: Sequence[str], var_name: str, value_name: str,
     if value_type:
         df = df.select(*[F.col(f"`{c}`") for c in ids],
                        *[F.col(f"`{c}`").cast(value_type).alias(c) for c in values])
-    return df.unpivot([f"`{c}`" for c in ids], [f"`{c}`" for c in values], var_name, value_name)
+    return df.unpivot([F.col(f"`{c}`") for c in ids], [F.col(f"`{c}`") for c in values],
+                      var_name, value_name)
