@@ -118,7 +118,7 @@ def key_violations(df: DataFrame, keys: Sequence[str], primary: bool) -> DataFra
 def foreign_key_violations(child: DataFrame, parent: DataFrame, child_col: str,
                            parent_col: str, report_cols: Sequence[str]) -> DataFrame:
     """Rows of ``child`` whose non-NULL ``child_col`` has no parent row."""
-    parents = parent.select(_q(parent_col).alias("_parent")).distinct()
+    parents = parent.select(_q(parent_col).alias("_parent"))
     present = child.where(_q(child_col).isNotNull())
     orphans = present.join(parents, present[child_col] == parents["_parent"], "left_anti")
     return orphans.select(*[_q(c) for c in report_cols])

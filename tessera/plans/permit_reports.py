@@ -16,7 +16,7 @@ from tessera.functions.dates import in_years
 from tessera.functions.text import equals_ci, fold
 from tessera.operators.ranking import top_k_per_group
 from tessera.plans.permits import RAW_TABLE, clean_permits
-from tessera.plans.warehouse import warehouse_frames
+from tessera.plans.warehouse import KeyViolation, warehouse_frames, warehouse_tables
 from tessera.sources.tables import read_table
 
 Tables = Mapping[str, DataFrame]
@@ -108,7 +108,16 @@ def monthly_permit_counts(staging: DataFrame, year: int = 2022) -> DataFrame:
 # -- jobs ------------------------------------------------------------------
 
 def _tables(spark: SparkSession, folder: str) -> Tables:
-    return warehouse_frames(read_table(spark, folder, RAW_TABLE))
+    """The published warehouse for ``folder``; built first when absent or stale.
+
+    When the warehouse cannot be loaded because a key is broken, the report
+    runs over the same tables as lazy frames instead, so it still describes
+    the staged permits.
+    """
+    try:
+        return warehouse_tables(spark, folder)
+    except KeyViolation:
+        return warehouse_frames(read_table(spark, folder, RAW_TABLE))
 
 
 def run_top_neighborhoods_by_dwelling(spark: SparkSession, folder: str) -> DataFrame:

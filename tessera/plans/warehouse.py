@@ -9,6 +9,7 @@ row carrying that permit's own attribute values, so it never fans out.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +21,7 @@ from tessera.operators.relational import (
     assign_dense_ids, distinct_rows, foreign_key_violations, key_violations, lookup_ids,
 )
 from tessera.plans.permits import RAW_TABLE, clean_permits
-from tessera.sources.tables import read_table
+from tessera.sources.tables import read_table, table_path
 from tessera.sources.warehouse import Warehouse
 
 
@@ -234,47 +235,76 @@ TABLE_ORDER = ("permit_staging", "location_dim", "zoning_dim", "permit_type_dim"
                "dwelling_unit_dim", "permit_dates", "fact_permits")
 
 
+def _union_all(frames: list[DataFrame]) -> DataFrame:
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
+def warehouse_key_problems(dims: dict[str, DataFrame], dates: DataFrame,
+                           fact: DataFrame) -> DataFrame:
+    """Every broken primary, unique or foreign key, as (table, problem) rows.
+
+    All checks form one query, so they run as one job whose stages Spark
+    schedules side by side.
+    """
+    checks = [zoning_unique_violations(dims["zoning_dim"]).select(
+        F.lit("zoning_dim").alias("table_name"),
+        F.lit("repeated (zoning_primary_zone, zoning_reported_zone)").alias("problem"))]
+    primary = {"permit_dates": (dates, "permit_number"), "fact_permits": (fact, "permit_number")}
+    primary.update({d.table: (dims[d.table], d.id_col) for d in DIMENSIONS})
+    for name, (df, key) in primary.items():
+        checks.append(key_violations(df, [key], primary=True).select(
+            F.lit(name).alias("table_name"),
+            F.lit(f"primary key {key} repeated or NULL").alias("problem")))
+    checks.append(fact_foreign_key_violations(fact, dims, dates).select(
+        F.lit("fact_permits").alias("table_name"),
+        F.concat(F.lit("no parent row for "), F.col("violated_column")).alias("problem")))
+    return _union_all(checks)
+
+
 def build_permit_warehouse(wh: Warehouse, raw: DataFrame) -> DataFrame:
     """Build, check and publish the seven warehouse tables; report row counts.
 
-    Every table of this run is first written to its own version folder.  The
-    primary, unique and foreign keys are checked on those written tables, and
-    only when all hold are the catalog entries pointed at the new versions.
-    A failed check publishes nothing and raises :class:`KeyViolation`; a
-    stopped run leaves the previous warehouse in place, and a rerun rebuilds
-    the same tables.
+    Every table of this run is first written to its own version folder, the
+    independent ones as concurrent Spark jobs.  The primary, unique and foreign
+    keys are checked on those written tables, and only when all hold are the
+    catalog entries pointed at the new versions.  A failed check publishes
+    nothing and raises :class:`KeyViolation`; a stopped run leaves the previous
+    warehouse in place, and a rerun rebuilds the same tables.
     """
     spark = wh.spark
     written: dict[str, str] = {}
 
-    def stage(df: DataFrame, name: str) -> DataFrame:
-        written[name] = wh.write_version(df, name)
-        return spark.read.parquet(written[name])
-
-    staging = stage(clean_permits(raw), "permit_staging")
-    keys = {d.table: stage(dimension_keys(staging, d), d.table + "_keys") for d in DIMENSIONS}
-    dims = {d.table: stage(narrow_dimension(keys[d.table], d), d.table) for d in DIMENSIONS}
-    dates = stage(permit_dates(staging), "permit_dates")
-    fact = stage(fact_permits(staging, keys), "fact_permits")
-
-    problems = []
-    if zoning_unique_violations(dims["zoning_dim"]).limit(1).count():
-        problems.append("zoning_dim: repeated (zoning_primary_zone, zoning_reported_zone)")
-    pk_checks = {"permit_dates": (dates, "permit_number"), "fact_permits": (fact, "permit_number")}
-    pk_checks.update({d.table: (dims[d.table], d.id_col) for d in DIMENSIONS})
-    for name, (df, key) in pk_checks.items():
-        if key_violations(df, [key], primary=True).limit(1).count():
-            problems.append(f"{name}: primary key {key} repeated or NULL")
-    if fact_foreign_key_violations(fact, dims, dates).limit(1).count():
-        problems.append("fact_permits: foreign key without parent row")
+    def stage_all(frames: dict[str, DataFrame]) -> dict[str, DataFrame]:
+        with ThreadPoolExecutor(max_workers=len(frames)) as pool:
+            paths = dict(zip(frames, pool.map(lambda n: wh.write_version(frames[n], n),
+                                              list(frames))))
+        written.update(paths)
+        return {n: spark.read.parquet(p) for n, p in paths.items()}
+
+    staging = stage_all({"permit_staging": clean_permits(raw)})["permit_staging"]
+    keyed = stage_all({d.table + "_keys": dimension_keys(staging, d) for d in DIMENSIONS})
+    keys = {d.table: keyed[d.table + "_keys"] for d in DIMENSIONS}
+    tables = stage_all({**{d.table: narrow_dimension(keys[d.table], d) for d in DIMENSIONS},
+                        "permit_dates": permit_dates(staging),
+                        "fact_permits": fact_permits(staging, keys)})
+    dims = {d.table: tables[d.table] for d in DIMENSIONS}
+
+    problems = warehouse_key_problems(dims, tables["permit_dates"],
+                                      tables["fact_permits"]).distinct().collect()
     if problems:
-        raise KeyViolation("; ".join(problems))
+        raise KeyViolation("; ".join(f"{r['table_name']}: {r['problem']}" for r in problems))
 
-    counts = []
     for name in TABLE_ORDER:
         wh.point(name, written[name])
-        counts.append((name, spark.read.parquet(written[name]).count()))
-    return spark.createDataFrame(counts, "table_name string, row_count bigint")
+    counts = _union_all([
+        spark.read.parquet(written[name]).agg(F.count(F.lit(1)).alias("row_count"))
+        .select(F.lit(name).alias("table_name"), "row_count") for name in TABLE_ORDER])
+    rows = {r["table_name"]: r["row_count"] for r in counts.collect()}
+    return spark.createDataFrame([(n, rows[n]) for n in TABLE_ORDER],
+                                 "table_name string, row_count bigint")
 
 
 def empty_like(spark: SparkSession, schema: T.StructType | str) -> DataFrame:
@@ -293,10 +323,13 @@ def run_build_permit_warehouse(spark: SparkSession, folder: str,
     """Build the warehouse; on a key violation publish nothing and return no rows."""
     wh = Warehouse(spark, namespace, warehouse_dir)
     wh.ensure_namespace()
+    signature = source_signature(spark, folder)
     try:
-        return build_permit_warehouse(wh, read_table(spark, folder, RAW_TABLE))
+        counts = build_permit_warehouse(wh, read_table(spark, folder, RAW_TABLE))
     except KeyViolation:
         return empty_like(spark, "table_name string, row_count bigint")
+    wh.publish(signature, SOURCE_TABLE)
+    return counts
 
 
 def run_dimension(spark: SparkSession, folder: str, dim: Dimension,
@@ -338,12 +371,41 @@ def run_permit_dates(spark: SparkSession, folder: str, warehouse_dir: str | None
     return wh.publish(permit_dates(_staged(spark, folder, wh)), "permit_dates")
 
 
+SOURCE_TABLE = "build_source"
+
+
+def source_signature(spark: SparkSession, folder: str) -> DataFrame:
+    """Path, size and modification time of the raw export's files.
+
+    Read through the binary-file source with only its metadata columns, so the
+    files' contents are not read.
+    """
+    files = spark.read.format("binaryFile").load(table_path(folder, RAW_TABLE))
+    return files.select("path", "length", "modificationTime")
+
+
+def published_for(wh: Warehouse, signature: DataFrame) -> bool:
+    """True when every table is published and was built from ``signature``."""
+    if not all(wh.exists(n) for n in (*TABLE_ORDER, SOURCE_TABLE)):
+        return False
+    recorded = wh.read(SOURCE_TABLE)
+    current = signature.collect()
+    return sorted(map(tuple, recorded.collect())) == sorted(map(tuple, current))
+
+
 def warehouse_tables(spark: SparkSession, folder: str, warehouse_dir: str | None = None,
                      namespace: str = "permit_warehouse") -> dict[str, DataFrame]:
-    """Build and publish the warehouse, then return its published tables."""
+    """The published warehouse built from ``folder``, building it if needed.
+
+    A warehouse already published from the same raw files (same paths, sizes
+    and modification times) is reused; otherwise it is rebuilt and published.
+    """
     wh = Warehouse(spark, namespace, warehouse_dir)
     wh.ensure_namespace()
-    build_permit_warehouse(wh, read_table(spark, folder, RAW_TABLE))
+    signature = source_signature(spark, folder)
+    if not published_for(wh, signature):
+        build_permit_warehouse(wh, read_table(spark, folder, RAW_TABLE))
+        wh.publish(signature, SOURCE_TABLE)
     return {name: wh.read(name) for name in TABLE_ORDER}
 
 
@@ -362,8 +424,17 @@ def warehouse_frames(raw: DataFrame) -> dict[str, DataFrame]:
     return frames
 
 
+FACT_SCHEMA = ("permit_number bigint, location_id int, zoning_id int, dwelling_unit_id int, "
+               "permit_type_id int, new_units_permitted int, demolished_units_permitted int, "
+               "net_units_permitted int")
+
+
 def run_fact_permits(spark: SparkSession, folder: str) -> DataFrame:
-    return warehouse_tables(spark, folder)["fact_permits"]
+    """Build the warehouse and return its fact table; no rows if the load fails."""
+    try:
+        return warehouse_tables(spark, folder)["fact_permits"]
+    except KeyViolation:
+        return empty_like(spark, FACT_SCHEMA)
 
 
 def run_fact_foreign_key_violations(spark: SparkSession, folder: str) -> DataFrame:
