@@ -12,8 +12,11 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tessera.plans import fraud, permit_profiles, permit_reports, permits, prices, warehouse
+from tessera.plans import (
+    fraud, handoff, permit_profiles, permit_reports, permits, prices, warehouse,
+)
 from tessera.session import build_session
+from tessera.streaming import permit_stream
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -26,6 +29,8 @@ JOBS: dict[str, Job] = {
     "unparsed_permit_dates": permits.run_unparsed_permit_dates,
     "unit_mismatch_report": permits.run_unit_mismatch_report,
     "permit_number_uniqueness": permits.run_permit_number_uniqueness,
+    "stream_permit_staging": permit_stream.run_stream_permit_staging,
+    "export_permit_workbooks": handoff.run_export_permit_workbooks,
     # permit profiles
     "profile_permit_columns": permit_profiles.run_profile_permit_columns,
     "describe_permit_columns": permit_profiles.run_describe_permit_columns,
@@ -57,6 +62,7 @@ JOBS: dict[str, Job] = {
     "region_year_price_totals": prices.run_region_year_price_totals,
     "top_priced_regions_by_year": prices.run_top_priced_regions_by_year,
     "price_null_counts": prices.run_price_null_counts,
+    "export_long_prices_workbook": handoff.run_export_long_prices_workbook,
     # fraud
     "ingest_transactions": fraud.run_ingest_transactions,
     "preview_transactions": fraud.run_preview_transactions,

@@ -15,6 +15,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from tessera.tasks import ship_by_value
+
+ship_by_value(__name__)
 
 MOMENTS = ("n", "sa", "sb", "saa", "sbb", "sab")
 MOMENT_SCHEMA = "i int, j int, " + ", ".join(f"{m} double" for m in MOMENTS)

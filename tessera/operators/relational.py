@@ -68,6 +68,32 @@ def assign_dense_ids(df: DataFrame, id_col: str, order_cols: Sequence[str],
     return numbered.select(ids, *[_q(c) for c in df.columns])
 
 
+def number_within(df: DataFrame, out: str, group_cols: Sequence[str],
+                  order_cols: Sequence[str], bucket_digits: int = 3) -> DataFrame:
+    """Add ``out``: 1..n inside each group of ``group_cols``, computed in parallel.
+
+    Rows are spread over hash buckets of ``order_cols``; each (group, bucket)
+    is numbered on its own and shifted by the sizes of the group's smaller
+    buckets, which come from a table of at most groups x 16**bucket_digits
+    rows.  A group holding most of the table is therefore still numbered by
+    many tasks.  ``order_cols`` must identify rows within a group.
+    """
+    parts = [F.coalesce(_q(c).cast("string"), F.lit("\u0001")) for c in order_cols]
+    bucket = F.substring(F.md5(F.concat_ws("\u001f", *parts)), 1, bucket_digits)
+    keyed = df.withColumn("_bucket", bucket)
+    groups = [_q(c) for c in group_cols]
+    counts = keyed.groupBy(*groups, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    before = (Window.partitionBy(*groups).orderBy("_bucket")
+              .rowsBetween(Window.unboundedPreceding, -1))
+    offsets = counts.select(*groups, "_bucket",
+                            F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    order = [_q(c).asc_nulls_first() for c in order_cols]
+    local = F.row_number().over(Window.partitionBy(*groups, "_bucket").orderBy(*order))
+    joined = keyed.withColumn("_local", local).join(offsets, [*group_cols, "_bucket"])
+    return joined.select(*[_q(c) for c in df.columns],
+                         (F.col("_offset") + F.col("_local")).alias(out))
+
+
 def lookup_ids(df: DataFrame, dim: DataFrame, on: Sequence[str], id_col: str,
                null_safe: bool = True) -> DataFrame:
     """Attach ``dim[id_col]`` to each row of ``df`` matching on ``on``.
