@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def test_quotas(class_counts: dict[int, int], test_size: float) -> dict[int, int]:
+def split_quotas(class_counts: dict[int, int], test_size: float) -> dict[int, int]:
     """Test rows per class: t = ceil(test_size * n) shared by largest remainder.
 
     Class c gets floor(n_c t / n); the rows left over go to the classes with
@@ -43,7 +43,7 @@ def stratified_split(df: DataFrame, label: str, id_col: str, test_size: float =
     counts = keyed.groupBy(label, "_b").agg(F.count(F.lit(1)).alias("_n"))
     per_class = {r[label]: r["n"] for r in
                  counts.groupBy(label).agg(F.sum("_n").alias("n")).collect()}
-    quotas = test_quotas(per_class, test_size)
+    quotas = split_quotas(per_class, test_size)
     before = Window.partitionBy(label).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(label, "_b", F.coalesce(F.sum("_n").over(before), F.lit(0))
                             .alias("_offset"))
