@@ -89,7 +89,12 @@ def number_within(df: DataFrame, out: str, group_cols: Sequence[str],
                             F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
     order = [_q(c).asc_nulls_first() for c in order_cols]
     local = F.row_number().over(Window.partitionBy(*groups, "_bucket").orderBy(*order))
-    joined = keyed.withColumn("_local", local).join(offsets, [*group_cols, "_bucket"])
+    renamed = offsets.select(*[_q(c).alias("_o_" + c) for c in group_cols],
+                             F.col("_bucket").alias("_o_bucket"), "_offset")
+    cond = F.col("_bucket") == F.col("_o_bucket")
+    for c in group_cols:
+        cond = cond & _q(c).eqNullSafe(F.col("_o_" + c))
+    joined = keyed.withColumn("_local", local).join(renamed, cond)
     return joined.select(*[_q(c) for c in df.columns],
                          (F.col("_offset") + F.col("_local")).alias(out))
 

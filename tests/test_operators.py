@@ -96,7 +96,8 @@ def test_dense_ids_are_one_to_n_and_stable(spark):
 
 
 def test_number_within_groups(spark):
-    df = spark.range(0, 300).select((F.col("id") % 3).alias("g"), F.col("id").alias("k"))
+    df = spark.range(0, 300).select(
+        F.when(F.col("id") % 3 > 0, F.col("id") % 3).alias("g"), F.col("id").alias("k"))
     out = number_within(df, "n", ["g"], ["k"]).collect()
     by_group: dict[int, list[int]] = {}
     for r in out:
@@ -161,3 +162,22 @@ def test_preview_ends(spark):
 def test_melt_keeps_null_cells(spark):
     df = spark.createDataFrame([("r1", 1.0, None), ("r2", 2.0, 3.0)], "Region string, a double, b double")
     assert melt(df, ["Region"], "Date", "v").count() == 4
+
+
+def test_conform_types_strict_and_lenient(spark):
+    from tessera.operators.conform import conform_types, drop_sparse_columns
+    df = spark.createDataFrame([("Yes", 1234.567), ("N", 1.0)], "f string, x double")
+    lenient = conform_types(df, {"f": "char(1)", "x": "decimal(5,2)"}, lenient=True).collect()
+    assert [(r.f, None if r.x is None else float(r.x)) for r in lenient] == [("Y", None), ("N", 1.0)]
+    with pytest.raises(Exception):
+        conform_types(df, {"f": "char(1)"}).collect()
+    sparse = spark.createDataFrame([(None, 1), (None, 2)], "a string, b long")
+    assert drop_sparse_columns(sparse, 1).columns == ["b"]
+
+
+def test_group_totals_fold_text_and_keep_null_groups(spark):
+    from tessera.operators.aggregates import group_size, group_totals
+    df = spark.createDataFrame([("A", 1), ("a", None), (None, 3), ("b", None)], "k string, v long")
+    out = {r.k: (r.sum_v, r.count_v) for r in group_totals(df, ["k"], ["v"], ["v"]).collect()}
+    assert out == {"A": (1, 1), None: (3, 1), "b": (None, 0)}
+    assert [(r.k, r.n) for r in group_size(df, ["k"], "n").collect()] == [("A", 1), ("a", 1), ("b", 1)]
