@@ -37,11 +37,11 @@ def random_forest(label: str = "label", seed: int = 42, num_trees: int = 100):
     return RandomForestClassifier(featuresCol="features", labelCol=label,
                                   numTrees=num_trees, maxDepth=10, minInstancesPerNode=2,
                                   featureSubsetStrategy="sqrt", impurity="gini",
-                                  maxBins=64, seed=seed)
+                                  maxBins=32, seed=seed)
 
 
 def boosted_trees(label: str = "label", seed: int = 42, rounds: int = 100):
     """Gradient-boosted trees for log-loss: 100 rounds, depth 6, rate 0.3."""
     return GBTClassifier(featuresCol="features", labelCol=label, weightCol="weight",
                          lossType="logistic", maxIter=rounds, maxDepth=6, stepSize=0.3,
-                         maxBins=64, seed=seed)
+                         maxBins=32, seed=seed)

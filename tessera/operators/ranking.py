@@ -24,3 +24,10 @@ def top_k_per_group(df: DataFrame, partition_by: Sequence[Column | str],
     """
     ranked = rank_within(df, partition_by, order_by, out)
     return ranked.where(F.col(out) <= k)
+
+
+def sort_rows(df: DataFrame, keys: Sequence[tuple[str, str]]) -> DataFrame:
+    """Sort by ``(column, 'asc' | 'desc')`` pairs, NULL first ascending and last descending."""
+    order = [F.col(c).asc_nulls_first() if d == "asc" else F.col(c).desc_nulls_last()
+             for c, d in keys]
+    return df.orderBy(*order)

@@ -9,6 +9,8 @@ mean, scaling uses training statistics only.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -145,14 +147,19 @@ def logistic_coefficients(split: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def compare_classifiers(split: DataFrame) -> DataFrame:
-    """Precision, recall, F1 and confusion counts of the four models."""
-    parts = []
-    for name in MODEL_NAMES:
-        predictions = fit_predict(split, name).cache()
+    """Precision, recall, F1 and confusion counts of the four models.
+
+    The models train on the same written split.  Each fit is a chain of small
+    Spark jobs, so the four run as concurrent jobs and share the executors.
+    """
+    def evaluate(name: str) -> DataFrame:
+        predictions = fit_predict(split, name)
         metrics = binary_metrics(predictions, LABEL, "prediction").withColumn(
             "model", F.lit(name))
-        parts.append(_materialize(metrics))
-        predictions.unpersist()
+        return _materialize(metrics)
+
+    with ThreadPoolExecutor(max_workers=len(MODEL_NAMES)) as pool:
+        parts = list(pool.map(evaluate, MODEL_NAMES))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -267,8 +274,12 @@ def run_boosted_trees(spark: SparkSession, folder: str) -> DataFrame:
     return run_model(spark, folder, "boosted_trees")
 
 
-def run_compare_classifiers(spark: SparkSession, folder: str) -> DataFrame:
-    return compare_classifiers(written_split(spark, folder))
+def run_compare_classifiers(spark: SparkSession, folder: str, warehouse_dir: str | None = None,
+                            namespace: str = "fraud") -> DataFrame:
+    """Compare the four models on one written split; publish the metrics."""
+    wh = fraud_warehouse(spark, warehouse_dir, namespace)
+    metrics = compare_classifiers(written_split(spark, folder, wh))
+    return wh.publish(metrics, "classifier_metrics")
 
 
 def run_logistic_coefficients(spark: SparkSession, folder: str, warehouse_dir: str | None = None,

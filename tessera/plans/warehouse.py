@@ -129,25 +129,44 @@ def loadable_permits(staging: DataFrame) -> DataFrame:
     return staging.where(cond)
 
 
-def fact_permits(staging: DataFrame, keys: dict[str, DataFrame]) -> DataFrame:
+def fact_permits(staging: DataFrame, keys: dict[str, DataFrame], match: str = "row") -> DataFrame:
     """Fact rows: each loadable permit with its four dimension ids and measures.
 
-    ``keys`` maps each dimension table to its keyed, un-narrowed tuples.  The
-    permit is matched on all of a dimension's attributes, NULL-safe, so it finds
-    exactly its own row.  The three small dimensions go first so their joins can
-    be broadcast when their measured size allows; the location join, whose
-    dimension grows with the data, shuffles once.
+    ``keys`` maps each dimension table to its keyed, un-narrowed tuples.  With
+    ``match="row"`` a permit is matched on all of a dimension's attributes,
+    NULL-safe, so it finds exactly its own row.  With ``match="key"`` it is
+    matched on the dimension's literal join keys only (NULL matching nothing),
+    and a key shared by several dimension rows resolves to the lowest id.  The
+    three small dimensions go first so their joins can be broadcast when their
+    measured size allows; the location join, whose dimension grows with the
+    data, shuffles once.
     """
+    if match not in ("row", "key"):
+        raise ValueError("match must be 'row' or 'key'")
     rows = loadable_permits(staging).select(
         "permit_number", *MEASURES,
         *sorted({a for d in DIMENSIONS for a in d.attributes}))
     for dim in (ZONING, DWELLING_UNIT, PERMIT_TYPE, LOCATION):
-        rows = lookup_ids(rows, keys[dim.table], dim.attributes, dim.id_col)
+        if match == "row":
+            rows = lookup_ids(rows, keys[dim.table], dim.attributes, dim.id_col)
+        else:
+            lowest = _lowest_id_per_key(keys[dim.table], dim)
+            rows = lookup_ids(rows, lowest, dim.join_keys, dim.id_col, null_safe=False)
     return rows.select(
         "permit_number", "location_id", "zoning_id", "dwelling_unit_id", "permit_type_id",
         *[F.col(m).cast("int").alias(m) for m in MEASURES])
 
 
+def _lowest_id_per_key(keyed: DataFrame, dim: Dimension) -> DataFrame:
+    """One row per literal join key (folded text): the lowest id and a label."""
+    complete = keyed
+    for k in dim.join_keys:
+        complete = complete.where(F.col(k).isNotNull())
+    grouped = complete.groupBy(*[fold(F.col(k)).alias("_g_" + k) for k in dim.join_keys]).agg(
+        F.min(dim.id_col).alias(dim.id_col), *[F.min(k).alias(k) for k in dim.join_keys])
+    return grouped.select(dim.id_col, *dim.join_keys)
+
+
 def fact_foreign_key_violations(fact: DataFrame, dims: dict[str, DataFrame],
                                 dates: DataFrame) -> DataFrame:
     """Fact rows whose non-NULL references have no parent row."""

@@ -48,7 +48,7 @@ class Warehouse:
             f"LOCATION '{self.folder}'")
 
     def exists(self, name: str) -> bool:
-        return self.spark.catalog.tableExists(name, self.namespace)
+        return self.spark.catalog.tableExists(f"{self.namespace}.{name}")
 
     def location(self, name: str) -> str:
         rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(name)}").collect()

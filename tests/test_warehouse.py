@@ -107,3 +107,14 @@ def test_odd_tables_fail_the_load(spark, scratch_dir):
     with pytest.raises(KeyViolation):
         build_permit_warehouse(wh, raw)
     assert not wh.exists("fact_permits")
+
+
+def test_key_match_takes_the_lowest_id_of_a_shared_address(spark):
+    staging = staged(spark,
+                     {"permit_number": 1, "project_address": "1 Main St", "neighborhood": "North"},
+                     {"permit_number": 2, "project_address": "1 main st", "neighborhood": "South"})
+    keys, _ = frames(staging)
+    by_row = {r.permit_number: r.location_id for r in fact_permits(staging, keys).collect()}
+    by_key = {r.permit_number: r.location_id for r in fact_permits(staging, keys, "key").collect()}
+    assert len(set(by_row.values())) == 2
+    assert set(by_key.values()) == {min(by_row.values())}
