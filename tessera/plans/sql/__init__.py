@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what several jobs return.
+"""SQL (DuckDB dialect) stating what several jobs return.
 
 Each ``<name>.sql`` file computes the result of the job of that name over the
 raw tables registered as views under their table names.  A file may start with
@@ -21,7 +21,7 @@ def available() -> list[str]:
                   if p.name.endswith(".sql") and not p.name.startswith("_"))
 
 
-def reference_sql(name: str) -> str:
+def expected_sql(name: str) -> str:
     """The complete SQL of ``name`` with its shared expressions in front."""
     body = _text(name)
     first = body.splitlines()[0] if body else ""

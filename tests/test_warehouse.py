@@ -25,6 +25,7 @@ TYPES = {
     "development_site_sqft": T.DoubleType(),
 }
 SCHEMA = T.StructType([T.StructField(c, TYPES.get(c, T.StringType())) for c in STAGING_COLUMNS])
+# Made-up staged permits (addresses, neighborhoods) for these tests only.
 BASE = {"permit_stage": "Issued", "type_of_permit": "New", "zoning_primary_zone": "RS-5",
         "zoning_reported_zone": "RS-5", "zoning_classification": "SF",
         "dwelling_unit_type": "Single Family", "dwelling_unit_type_code": "SF",
