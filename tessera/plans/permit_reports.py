@@ -64,10 +64,16 @@ def top_neighborhoods_by_zoning(tables: Tables, k: int = 3) -> DataFrame:
 
 def commercial_development(tables: Tables, start: int = 2023, end: int = 2025,
                            classification: str = "c") -> DataFrame:
-    """New units and permits per neighborhood in commercial zoning, by issue year."""
-    star = _star(tables, "location_dim", "zoning_dim", "permit_dates")
-    kept = star.where(equals_ci("zoning_classification", classification)
-                      & in_years(F.col("issued_date"), start, end))
+    """New units and permits per neighborhood in commercial zoning, by issue year.
+
+    The zoning and date filters are applied through the joins that carry them
+    before the location join, which is the one that shuffles when the
+    location dimension is too large to broadcast.
+    """
+    zoning = tables["zoning_dim"].where(equals_ci("zoning_classification", classification))
+    dates = tables["permit_dates"].where(in_years(F.col("issued_date"), start, end))
+    kept = (tables["fact_permits"].join(zoning, "zoning_id").join(dates, "permit_number")
+            .join(tables["location_dim"], "location_id"))
     totals = _grouped(kept, ["neighborhood"],
                       [F.sum("new_units_permitted").cast("bigint").alias("total_units"),
                        F.count(F.lit(1)).alias("total_permits")])
