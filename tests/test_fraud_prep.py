@@ -85,3 +85,21 @@ def test_ranking_puts_null_last_and_breaks_ties_by_name(spark):
     strength = [r.feature for r in rank_correlations(m, "T", absolute=True, include_target=False)
                 .orderBy("position").collect()]
     assert strength == ["y", "x", "z"]
+
+
+def test_ingest_quarantines_bad_rows(spark):
+    from tessera.plans.fraud import FEATURES, ingest_transactions
+    # Made-up transactions: a repeated id, a NULL id, a bad label and a NaN feature.
+    cols = ["id"] + FEATURES + ["Class"]
+    def row(i, label, v1=0.5):
+        return tuple([i, v1] + [0.0] * (len(FEATURES) - 1) + [label])
+    data = [row(1, 0), row(2, 1, float("nan")), row(3, 0), row(3, 1), row(None, 0), row(4, 7)]
+    df = spark.createDataFrame(data, ", ".join(
+        f"{c} {'long' if c == 'id' else 'int' if c == 'Class' else 'double'}" for c in cols))
+    valid, bad = ingest_transactions(df)
+    assert sorted(r.id for r in valid.collect()) == [1, 2]
+    assert valid.where("id = 2").first().V1 is None
+    reasons = sorted(((r.id, r.reason) for r in bad.collect()),
+                     key=lambda t: (t[0] is None, t[0] or 0))
+    assert reasons == [(3, "id occurs more than once"), (3, "id occurs more than once"),
+                       (4, "Class is not 0 or 1"), (None, "id is NULL")]
