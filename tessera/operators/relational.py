@@ -41,21 +41,38 @@ def distinct_rows(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return grouped.select(*[_q(c) for c in cols])
 
 
+def hash_parts(df: DataFrame, cols: Sequence[str]) -> list[Column]:
+    """Text for hashing a row: strings as they are, numbers as floor(x * 1e6).
+
+    Flooring a scaled number gives the same digits in any engine, where
+    printing a double does not; NULL becomes a control character.
+    """
+    types = _types(df)
+    parts = []
+    for c in cols:
+        if isinstance(types[c], T.StringType):
+            text = _q(c)
+        else:
+            text = F.floor(_q(c).cast("double") * F.lit(1e6)).cast("string")
+        parts.append(F.coalesce(text, F.lit("\u0001")))
+    return parts
+
+
 def assign_dense_ids(df: DataFrame, id_col: str, order_cols: Sequence[str],
                      hash_cols: Sequence[str], bucket_digits: int = 3) -> DataFrame:
     """Add ``id_col`` holding distinct integers 1..n, the same on every run.
 
     A single global ``row_number`` would run in one task.  Instead each row
-    gets a bucket from the MD5 of its ``hash_cols`` (16**bucket_digits
-    buckets), rows are numbered inside their bucket by ``order_cols`` (NULL
+    gets a bucket from the MD5 of its ``hash_cols`` (see :func:`hash_parts`;
+    16**bucket_digits buckets), rows are numbered inside their bucket by ``order_cols`` (NULL
     first), and each bucket's offset is the number of rows in smaller buckets.
     The offsets table has at most 16**bucket_digits rows, which bounds the
     broadcast.  The id of a row is therefore its position in the order
     (bucket, order_cols), a rule any SQL engine with MD5 can reproduce.  The
     rows must be distinct on ``order_cols``.
     """
-    parts = [F.coalesce(_q(c).cast("string"), F.lit("\u0001")) for c in hash_cols]
-    bucket = F.substring(F.md5(F.concat_ws("\u001f", *parts)), 1, bucket_digits)
+    bucket = F.substring(F.md5(F.concat_ws("\u001f", *hash_parts(df, hash_cols))), 1,
+                         bucket_digits)
     keyed = df.withColumn("_bucket", bucket)
     counts = keyed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)

@@ -2,8 +2,12 @@ SELECT CAST(row_number() OVER (
            ORDER BY substr(md5(concat_ws(chr(31), coalesce(project_address, chr(1)),
                                          coalesce(neighborhood, chr(1)),
                                          coalesce(community_reporting_area, chr(1)),
+                                         coalesce(CAST(CAST(floor(community_reporting_area_number * 1000000.0) AS BIGINT) AS VARCHAR), chr(1)),
+                                         coalesce(CAST(CAST(floor(council_district * 1000000.0) AS BIGINT) AS VARCHAR), chr(1)),
                                          coalesce(urban_village_name, chr(1)),
-                                         coalesce(urban_village_type, chr(1)))), 1, 3),
+                                         coalesce(urban_village_type, chr(1)),
+                                         coalesce(CAST(CAST(floor(longitude * 1000000.0) AS BIGINT) AS VARCHAR), chr(1)),
+                                         coalesce(CAST(CAST(floor(latitude * 1000000.0) AS BIGINT) AS VARCHAR), chr(1)))), 1, 3),
                     project_address NULLS FIRST, neighborhood NULLS FIRST,
                     community_reporting_area NULLS FIRST,
                     community_reporting_area_number NULLS FIRST, council_district NULLS FIRST,

@@ -83,9 +83,7 @@ class KeyViolation(RuntimeError):
 def dimension_keys(staging: DataFrame, dim: Dimension) -> DataFrame:
     """Distinct attribute tuples with dense ids, values as staged (not narrowed)."""
     distinct = distinct_rows(staging, dim.attributes)
-    text = [c for c in dim.attributes
-            if isinstance(staging.schema[c].dataType, T.StringType)]
-    return assign_dense_ids(distinct, dim.id_col, dim.attributes, text)
+    return assign_dense_ids(distinct, dim.id_col, dim.attributes, dim.attributes)
 
 
 def narrow_dimension(keys: DataFrame, dim: Dimension) -> DataFrame:
