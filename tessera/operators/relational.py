@@ -19,12 +19,6 @@ def _types(df: DataFrame) -> dict[str, T.DataType]:
     return {f.name: f.dataType for f in df.schema.fields}
 
 
-def folded_keys(df: DataFrame, cols: Sequence[str], prefix: str = "_k_") -> dict[str, Column]:
-    """Comparison keys for ``cols``: text folded for case and accents."""
-    types = _types(df)
-    return {prefix + c: fold(_q(c), types[c]) for c in cols}
-
-
 def distinct_rows(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Distinct tuples of ``cols``; text equal up to case and accents, NULL = NULL.
 

@@ -181,3 +181,18 @@ def test_group_totals_fold_text_and_keep_null_groups(spark):
     out = {r.k: (r.sum_v, r.count_v) for r in group_totals(df, ["k"], ["v"], ["v"]).collect()}
     assert out == {"A": (1, 1), None: (3, 1), "b": (None, 0)}
     assert [(r.k, r.n) for r in group_size(df, ["k"], "n").collect()] == [("A", 1), ("a", 1), ("b", 1)]
+
+
+def test_sort_month_period_and_confusion_cells(spark):
+    import datetime as dt
+    from tessera.operators.aggregates import with_month_period, with_year
+    from tessera.operators.ml.metrics import confusion_matrix
+    from tessera.operators.ranking import sort_rows
+    df = spark.createDataFrame([(dt.datetime(2022, 3, 9), 2), (None, 1), (dt.datetime(2021, 12, 1), 3)],
+                               "t timestamp_ntz, v long")
+    months = [r.m for r in sort_rows(with_month_period(df, "t", "m"), [("m", "asc")]).collect()]
+    assert months == [None, "2021-12", "2022-03"]
+    assert [r.y for r in sort_rows(with_year(df, "t", "y"), [("y", "desc")]).collect()] == [2022, 2021, None]
+    scored = spark.createDataFrame([(1, 1), (0, 1), (0, 0)], "y int, p int")
+    cells = {(r.y, r.p): r.n for r in confusion_matrix(scored, "y", "p").collect()}
+    assert cells == {(1, 1): 1, (0, 1): 1, (1, 0): 0, (0, 0): 1}

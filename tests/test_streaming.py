@@ -40,3 +40,21 @@ def test_stream_in_pieces_equals_batch_and_resumes(spark, scratch_dir):
     again = stream_permit_staging(spark, pieces, wh, source_glob="building_permits_part*.parquet",
                                   buckets=8)
     assert again.count() == expected.count()
+
+
+def test_stream_resumes_after_a_stop_with_new_files(spark, scratch_dir):
+    raw = read_table(spark, folder("odd"), "building_permits")
+    pieces = f"{scratch_dir}/stream_resume"
+    wh = Warehouse(spark, "stream_resume", f"{scratch_dir}/wh")
+    glob = "building_permits_part*.parquet"
+    write_pieces(spark, raw.where(F.col("OBJECTID") <= 2000), pieces, [0, 1000, 2000])
+    partial = stream_permit_staging(spark, pieces, wh, source_glob=glob, buckets=8)
+    assert partial.count() == clean_permits(raw.where(F.col("OBJECTID") <= 2000)).count()
+    later = f"{scratch_dir}/stream_resume_later"
+    write_pieces(spark, raw.where(F.col("OBJECTID") > 2000), later, [2000, 3500, 10**12])
+    for name in sorted(os.listdir(later)):
+        if name.endswith(".parquet"):
+            os.link(f"{later}/{name}", f"{pieces}/{name.replace('part0', 'part1')}")
+    resumed = stream_permit_staging(spark, pieces, wh, source_glob=glob, buckets=8)
+    expected = clean_permits(raw)
+    assert resumed.exceptAll(expected).count() == 0 and expected.exceptAll(resumed).count() == 0
