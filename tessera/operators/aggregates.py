@@ -44,4 +44,5 @@ def with_month_period(df: DataFrame, col: str, out: str) -> DataFrame:
 
 
 def with_year(df: DataFrame, col: str, out: str) -> DataFrame:
+    """Calendar year of a timestamp; NULL stays NULL."""
     return df.withColumn(out, F.year(F.col(col)))

@@ -28,6 +28,7 @@ def balanced_class_weights(train: DataFrame, label: str) -> DataFrame:
 
 
 def weight_column(weights: dict[int, float], label: str) -> Column:
+    """Per-row weight looked up from the label."""
     out = F.lit(None).cast("double")
     for c, w in weights.items():
         out = F.when(F.col(label) == F.lit(c), F.lit(float(w))).otherwise(out)

@@ -81,6 +81,7 @@ def transactions(spark: SparkSession, folder: str) -> DataFrame:
 # -- split and preparation ---------------------------------------------------
 
 def split_transactions(df: DataFrame) -> DataFrame:
+    """The exact stratified split (20% test, seed 42) of typed transactions."""
     return stratified_split(df, LABEL, ID, TEST_SIZE, SEED)
 
 
@@ -181,6 +182,7 @@ def _materialize(metrics: DataFrame) -> DataFrame:
 
 def fraud_warehouse(spark: SparkSession, warehouse_dir: str | None = None,
                     namespace: str = "fraud") -> Warehouse:
+    """The namespace the fraud jobs publish to."""
     return Warehouse(spark, namespace, warehouse_dir)
 
 
@@ -200,14 +202,17 @@ def run_ingest_transactions(spark: SparkSession, folder: str, warehouse_dir: str
 
 
 def run_preview_transactions(spark: SparkSession, folder: str) -> DataFrame:
+    """First and last five transactions in file (id) order."""
     return preview(read_table(spark, folder, TRANSACTIONS), ID, 5)
 
 
 def run_profile_transactions(spark: SparkSession, folder: str) -> DataFrame:
+    """Position, name, type and present-value count of every transaction column."""
     return profile_columns(read_table(spark, folder, TRANSACTIONS))
 
 
 def run_transaction_null_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Missing values (NULL or NaN) per transaction column."""
     return null_counts(read_table(spark, folder, TRANSACTIONS))
 
 
@@ -217,60 +222,73 @@ def _matrix(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_correlation_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairwise-complete Pearson correlation of every pair of columns but id."""
     return _matrix(spark, folder)
 
 
 def run_target_correlation(spark: SparkSession, folder: str) -> DataFrame:
+    """Columns ranked by signed correlation with the fraud label."""
     return rank_correlations(_matrix(spark, folder), LABEL)
 
 
 def run_target_correlation_absolute(spark: SparkSession, folder: str) -> DataFrame:
+    """Features ranked by the strength of their correlation with the label."""
     return rank_correlations(_matrix(spark, folder), LABEL, absolute=True,
                              include_target=False)
 
 
 def run_top_correlated_matrix(spark: SparkSession, folder: str, n: int = 15) -> DataFrame:
+    """Correlation matrix of the label and its most correlated columns."""
     matrix = _matrix(spark, folder).cache()
     return top_correlated_matrix(matrix, rank_correlations(matrix, LABEL), n)
 
 
 def run_stratified_split(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the exact stratified split and return (id, Class, split)."""
     return written_split(spark, folder).select(ID, LABEL, "split")
 
 
 def run_positive_class_weight(spark: SparkSession, folder: str) -> DataFrame:
+    """Training negatives over training positives, the boosting weight."""
     split = written_split(spark, folder)
     return positive_class_weight(split.where(F.col("split") == "train"), LABEL)
 
 
 def run_balanced_class_weights(spark: SparkSession, folder: str) -> DataFrame:
+    """Balanced class weights from the training rows of the split."""
     split = written_split(spark, folder)
     return balanced_class_weights(split.where(F.col("split") == "train"), LABEL)
 
 
 def run_standard_scale(spark: SparkSession, folder: str) -> DataFrame:
+    """Features standardized with training statistics, for every transaction."""
     split = written_split(spark, folder)
     scaler = Scaler.fit(split.where(F.col("split") == "train"), FEATURES)
     return scaler.transform(split, [ID, "split"])
 
 
 def run_model(spark: SparkSession, folder: str, model: str) -> DataFrame:
+    """Fit the named model on the written split and predict its test rows."""
     return fit_predict(written_split(spark, folder), model)
 
 
 def run_logistic_regression(spark: SparkSession, folder: str) -> DataFrame:
+    """Balanced logistic regression on standardized features; test predictions."""
     return run_model(spark, folder, "logistic_regression")
 
 
 def run_decision_tree(spark: SparkSession, folder: str) -> DataFrame:
+    """Balanced Gini decision tree on standardized features; test predictions."""
     return run_model(spark, folder, "decision_tree")
 
 
 def run_random_forest(spark: SparkSession, folder: str) -> DataFrame:
+    """Unweighted 100-tree forest on unscaled features; test predictions."""
     return run_model(spark, folder, "random_forest")
 
 
 def run_boosted_trees(spark: SparkSession, folder: str) -> DataFrame:
+    """Positive-weighted boosted trees on standardized features; test predictions."""
     return run_model(spark, folder, "boosted_trees")
 
 

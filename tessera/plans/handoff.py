@@ -58,6 +58,7 @@ def ingest_price_workbooks(spark: SparkSession, path: str,
 
 
 def export_folder(spark: SparkSession, name: str, run_id: str) -> str:
+    """A new folder for one export run below the warehouse."""
     return f"{warehouse_root(spark)}/exports/{name}/{run_id}"
 
 
@@ -73,6 +74,7 @@ def run_export_permit_workbooks(spark: SparkSession, folder: str,
 
 def run_export_long_prices_workbook(spark: SparkSession, folder: str,
                                     out: str | None = None) -> DataFrame:
+    """Write the long price table as workbooks; return the manifest."""
     long = prices_long(read_table(spark, folder, PRICES_TABLE))
     out = out or export_folder(spark, "prices_long", Warehouse(spark, "exports").run_id)
     return export_long_prices_workbook(long, out)

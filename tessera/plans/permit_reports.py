@@ -53,11 +53,13 @@ def top_neighborhoods_by(tables: Tables, dim: str, attribute: str, rank_col: str
 
 
 def top_neighborhoods_by_dwelling(tables: Tables, k: int = 3) -> DataFrame:
+    """Top ``k`` neighborhoods by new units within each dwelling type."""
     return top_neighborhoods_by(tables, "dwelling_unit_dim", "dwelling_unit_type",
                                 "rank_by_type", k)
 
 
 def top_neighborhoods_by_zoning(tables: Tables, k: int = 3) -> DataFrame:
+    """Top ``k`` neighborhoods by new units within each zoning class."""
     return top_neighborhoods_by(tables, "zoning_dim", "zoning_classification",
                                 "rank_by_zoning", k)
 
@@ -127,24 +129,30 @@ def _tables(spark: SparkSession, folder: str) -> Tables:
 
 
 def run_top_neighborhoods_by_dwelling(spark: SparkSession, folder: str) -> DataFrame:
+    """Top three neighborhoods by new units within each dwelling type."""
     return top_neighborhoods_by_dwelling(_tables(spark, folder))
 
 
 def run_top_neighborhoods_by_zoning(spark: SparkSession, folder: str) -> DataFrame:
+    """Top three neighborhoods by new units within each zoning class."""
     return top_neighborhoods_by_zoning(_tables(spark, folder))
 
 
 def run_commercial_development(spark: SparkSession, folder: str) -> DataFrame:
+    """New units and permits per neighborhood in commercial zoning, 2023-2025."""
     return commercial_development(_tables(spark, folder))
 
 
 def run_units_by_zoning_and_dwelling(spark: SparkSession, folder: str) -> DataFrame:
+    """New units per zoning classification and dwelling type."""
     return units_by_zoning_and_dwelling(_tables(spark, folder))
 
 
 def run_demolitions_by_zoning(spark: SparkSession, folder: str) -> DataFrame:
+    """Demolished beside new units per zoning classification with demolitions."""
     return demolitions_by_zoning(_tables(spark, folder))
 
 
 def run_monthly_permit_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Permits issued per month of 2022 from freshly cleaned staging."""
     return monthly_permit_counts(clean_permits(read_table(spark, folder, RAW_TABLE)))

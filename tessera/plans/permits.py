@@ -189,6 +189,7 @@ def permit_number_uniqueness(raw: DataFrame) -> DataFrame:
 
 
 def permit_warehouse(spark: SparkSession, warehouse_dir: str | None, namespace: str) -> Warehouse:
+    """The namespace a permit job publishes to."""
     return Warehouse(spark, namespace, warehouse_dir)
 
 
@@ -221,6 +222,7 @@ def run_incremental_permit_load(spark: SparkSession, folder: str,
 
 
 def run_latest_permit_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Each permit's last raw record over all years, raw columns unchanged."""
     return latest_permit_records(read_table(spark, folder, RAW_TABLE))
 
 
@@ -233,8 +235,10 @@ def run_unparsed_permit_dates(spark: SparkSession, folder: str, warehouse_dir: s
 
 
 def run_unit_mismatch_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Staged permits whose unit counts disagree or are incomplete."""
     return unit_mismatch_report(clean_permits(read_table(spark, folder, RAW_TABLE)))
 
 
 def run_permit_number_uniqueness(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether permit numbers are unique after the issue-year filter."""
     return permit_number_uniqueness(read_table(spark, folder, RAW_TABLE))

@@ -54,17 +54,21 @@ def top_priced_regions_by_year(totals: DataFrame, k: int = 3) -> DataFrame:
 # -- jobs ------------------------------------------------------------------
 
 def run_prices_long(spark: SparkSession, folder: str) -> DataFrame:
+    """The wide median-price table as one row per region and month."""
     return prices_long(read_table(spark, folder, PRICES_TABLE))
 
 
 def run_region_year_price_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Sum and count of monthly prices per region and year."""
     return region_year_price_totals(prices_long(read_table(spark, folder, PRICES_TABLE)))
 
 
 def run_top_priced_regions_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Top three regions by average monthly price within each year."""
     totals = region_year_price_totals(prices_long(read_table(spark, folder, PRICES_TABLE)))
     return top_priced_regions_by_year(totals)
 
 
 def run_price_null_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Missing cells per column of the wide median-price table."""
     return null_counts(read_table(spark, folder, PRICES_TABLE))

@@ -17,6 +17,7 @@ def _text(name: str) -> str:
 
 
 def available() -> list[str]:
+    """Names of the jobs that have a SQL statement."""
     return sorted(p.name[:-4] for p in resources.files(__package__).iterdir()
                   if p.name.endswith(".sql") and not p.name.startswith("_"))
 

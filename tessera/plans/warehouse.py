@@ -121,6 +121,7 @@ def permit_dates(staging: DataFrame) -> DataFrame:
 
 
 def loadable_permits(staging: DataFrame) -> DataFrame:
+    """Staged permits whose fact join columns are all present."""
     cond = None
     for c in FACT_REQUIRED:
         cond = F.col(c).isNotNull() if cond is None else cond & F.col(c).isNotNull()
@@ -325,6 +326,7 @@ def build_permit_warehouse(wh: Warehouse, raw: DataFrame) -> DataFrame:
 
 
 def empty_like(spark: SparkSession, schema: T.StructType | str) -> DataFrame:
+    """An empty frame with the given schema (a load that failed)."""
     return spark.createDataFrame([], schema)
 
 
@@ -367,23 +369,28 @@ def run_dimension(spark: SparkSession, folder: str, dim: Dimension,
 
 
 def run_location_dim(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the location dimension built from freshly staged permits."""
     return run_dimension(spark, folder, LOCATION)
 
 
 def run_zoning_dim(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the zoning dimension; no rows when its unique key is broken."""
     return run_dimension(spark, folder, ZONING)
 
 
 def run_permit_type_dim(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the permit type dimension built from freshly staged permits."""
     return run_dimension(spark, folder, PERMIT_TYPE)
 
 
 def run_dwelling_unit_dim(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the dwelling unit dimension built from freshly staged permits."""
     return run_dimension(spark, folder, DWELLING_UNIT)
 
 
 def run_permit_dates(spark: SparkSession, folder: str, warehouse_dir: str | None = None,
                      namespace: str = "permit_warehouse") -> DataFrame:
+    """Publish the permit dates table built from freshly staged permits."""
     wh = Warehouse(spark, namespace, warehouse_dir)
     return wh.publish(permit_dates(_staged(spark, folder, wh)), "permit_dates")
 
@@ -468,15 +475,18 @@ def run_fact_foreign_key_violations(spark: SparkSession, folder: str) -> DataFra
 
 
 def run_permit_key_violations(spark: SparkSession, folder: str) -> DataFrame:
+    """Staged values that would break the warehouse's primary or unique keys."""
     return permit_key_violations(clean_permits(read_table(spark, folder, RAW_TABLE)))
 
 
 def run_permits_missing_from_fact(spark: SparkSession, folder: str) -> DataFrame:
+    """Staged permits left out of the fact table, with their NULL join columns."""
     return permits_missing_from_fact(clean_permits(read_table(spark, folder, RAW_TABLE)))
 
 
 def run_fact_join_fanout(spark: SparkSession, folder: str, warehouse_dir: str | None = None,
                          namespace: str = "permit_warehouse") -> DataFrame:
+    """Rows the literal dimension joins would give each staged permit."""
     wh = Warehouse(spark, namespace, warehouse_dir)
     staging = _staged(spark, folder, wh)
     dims = {d.table: narrow_dimension(dimension_keys(staging, d), d) for d in DIMENSIONS}
@@ -484,4 +494,5 @@ def run_fact_join_fanout(spark: SparkSession, folder: str, warehouse_dir: str |
 
 
 def run_type_conformance_violations(spark: SparkSession, folder: str) -> DataFrame:
+    """Staged text values longer than their warehouse columns allow."""
     return type_conformance_violations(clean_permits(read_table(spark, folder, RAW_TABLE)))
