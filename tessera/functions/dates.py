@@ -16,6 +16,26 @@ PERMIT_DATE_FORMATS = ("yyyy-MM-dd", "yyyy-MM-dd HH:mm:ss", "M/d/yyyy")
 MONTH_HEADER_FORMATS = ("MMMM_yyyy", "MMMM yyyy", "yyyy-MM-dd", "yyyy-MM")
 
 
+def _has_time(fmt: str) -> bool:
+    """True when a datetime pattern has hour, minute, second or am/pm fields."""
+    return any(ch in fmt for ch in "HhKkmsSa")
+
+
+def _parse_one(c: Column, fmt: str) -> Column:
+    """Parse with one layout straight to a wall-clock ``timestamp_ntz``.
+
+    Date-only layouts go through ``try_to_date``, which involves no time
+    zone, so a date whose midnight does not exist in the session zone still
+    parses to that midnight.  Layouts with a time of day are validated with
+    ``try_to_timestamp`` and then read by ``to_timestamp_ntz``, which keeps
+    the written clock time.
+    """
+    if not _has_time(fmt):
+        return F.try_to_date(c, fmt).cast("timestamp_ntz")
+    return F.when(F.try_to_timestamp(c, F.lit(fmt)).isNotNull(),
+                  F.to_timestamp_ntz(c, F.lit(fmt)))
+
+
 def parse_timestamp(col: Column | str, formats: Sequence[str] = PERMIT_DATE_FORMATS) -> Column:
     """Parse text with the first matching layout; anything else gives NULL.
 
@@ -24,7 +44,7 @@ def parse_timestamp(col: Column | str, formats: Sequence[str] = PERMIT_DATE_FORM
     which layout the first row happens to use.
     """
     c = F.col(col) if isinstance(col, str) else col
-    parsed = [F.try_to_timestamp(c, F.lit(fmt)) for fmt in formats]
+    parsed = [_parse_one(c, fmt) for fmt in formats]
     out = parsed[0] if len(parsed) == 1 else F.coalesce(*parsed)
     return out.cast("timestamp_ntz")
 

@@ -196,3 +196,16 @@ def test_sort_month_period_and_confusion_cells(spark):
     scored = spark.createDataFrame([(1, 1), (0, 1), (0, 0)], "y int, p int")
     cells = {(r.y, r.p): r.n for r in confusion_matrix(scored, "y", "p").collect()}
     assert cells == {(1, 1): 1, (0, 1): 1, (1, 0): 0, (0, 0): 1}
+
+
+def test_dates_parse_to_their_own_midnight_in_any_session_zone(spark):
+    import datetime as dt
+    df = spark.createDataFrame([("2018-11-04",), ("11/4/2018",), ("2018-11-04 00:00:00",)], "s string")
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    # A zone where clocks skipped from midnight to 01:00 on that day.
+    spark.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
+    try:
+        out = [r.t for r in df.select(parse_timestamp("s").alias("t")).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert out == [dt.datetime(2018, 11, 4)] * 3
