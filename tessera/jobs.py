@@ -57,6 +57,7 @@ JOBS: dict[str, Job] = {
     "units_by_zoning_and_dwelling": permit_reports.run_units_by_zoning_and_dwelling,
     "demolitions_by_zoning": permit_reports.run_demolitions_by_zoning,
     "monthly_permit_counts": permit_reports.run_monthly_permit_counts,
+    "units_by_neighborhood_and_year": permit_reports.run_units_by_neighborhood_and_year,
     # prices
     "prices_long": prices.run_prices_long,
     "region_year_price_totals": prices.run_region_year_price_totals,

@@ -105,6 +105,23 @@ def demolitions_by_zoning(tables: Tables) -> DataFrame:
         F.col("total_demolitions").desc(), F.col("total_new_units").desc_nulls_last())
 
 
+def units_by_neighborhood_and_year(tables: Tables) -> DataFrame:
+    """New and demolished units and permit counts per neighborhood and issue year.
+
+    Permits without an issue date form their own NULL year.
+    """
+    star = (tables["fact_permits"].join(tables["permit_dates"], "permit_number")
+            .join(tables["location_dim"], "location_id"))
+    keyed = star.withColumn("issue_year", F.year("issued_date").cast("int"))
+    totals = keyed.groupBy(fold(F.col("neighborhood")).alias("_g"), "issue_year").agg(
+        F.min("neighborhood").alias("neighborhood"),
+        F.sum("new_units_permitted").cast("bigint").alias("total_new_units"),
+        F.sum("demolished_units_permitted").cast("bigint").alias("total_demolitions"),
+        F.count(F.lit(1)).alias("permits"))
+    return totals.select("neighborhood", "issue_year", "total_new_units", "total_demolitions",
+                         "permits").orderBy(F.col("neighborhood").asc_nulls_first(), "issue_year")
+
+
 def monthly_permit_counts(staging: DataFrame, year: int = 2022) -> DataFrame:
     """Permits issued per month of ``year``; months without permits are absent."""
     issued = staging.where(in_years(F.col("permit_issued_date"), year, year))
@@ -153,6 +170,11 @@ def run_demolitions_by_zoning(spark: SparkSession, folder: str) -> DataFrame:
     return demolitions_by_zoning(_tables(spark, folder))
 
 
+def run_units_by_neighborhood_and_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Yearly new and demolished units per neighborhood from the warehouse."""
+    return units_by_neighborhood_and_year(_tables(spark, folder))
+
+
 def run_monthly_permit_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Permits issued per month of 2022 from freshly cleaned staging."""
     return monthly_permit_counts(clean_permits(read_table(spark, folder, RAW_TABLE)))
