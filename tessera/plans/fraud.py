@@ -239,7 +239,7 @@ def run_target_correlation_absolute(spark: SparkSession, folder: str) -> DataFra
 
 def run_top_correlated_matrix(spark: SparkSession, folder: str, n: int = 15) -> DataFrame:
     """Correlation matrix of the label and its most correlated columns."""
-    matrix = _matrix(spark, folder).cache()
+    matrix = _matrix(spark, folder)
     return top_correlated_matrix(matrix, rank_correlations(matrix, LABEL), n)
 
 
