@@ -45,3 +45,17 @@ def test_export_spills_full_sheets_and_reads_back(spark, scratch_dir):
     assert back.drop("source_file", "source_row").exceptAll(df).count() == 0
     assert back.count() == 250
     assert back.agg(F.min("source_row")).first()[0] == 2
+
+
+def test_long_prices_workbook_round_trip(spark, scratch_dir):
+    from tessera.plans.handoff import export_long_prices_workbook
+    from tessera.plans.prices import prices_long
+    from tessera.sources.tables import read_table
+
+    from .conftest import folder
+    long = prices_long(read_table(spark, folder("odd"), "median_sale_prices"))
+    out = os.path.join(scratch_dir, "long_prices")
+    manifest = export_long_prices_workbook(long, out).collect()
+    assert sum(r.rows for r in manifest) == long.count()
+    back = read_workbooks(spark, out, long.schema).drop("source_file", "source_row")
+    assert back.exceptAll(long).count() == 0 and long.exceptAll(back).count() == 0
