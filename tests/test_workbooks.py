@@ -59,3 +59,17 @@ def test_long_prices_workbook_round_trip(spark, scratch_dir):
     assert sum(r.rows for r in manifest) == long.count()
     back = read_workbooks(spark, out, long.schema).drop("source_file", "source_row")
     assert back.exceptAll(long).count() == 0 and long.exceptAll(back).count() == 0
+
+
+def test_price_workbooks_read_back_with_discovered_header(spark, scratch_dir):
+    from tessera.plans.handoff import ingest_price_workbooks
+    from tessera.sources.tables import read_table
+
+    from .conftest import folder
+    wide = read_table(spark, folder("odd"), "median_sale_prices")
+    out = os.path.join(scratch_dir, "price_books")
+    export_workbooks(wide, out, None, ["Region"], sheet_rows=40).collect()
+    back = ingest_price_workbooks(spark, out)
+    assert back.columns[:-2] == wide.columns
+    values = back.drop("source_file", "source_row")
+    assert values.exceptAll(wide).count() == 0 and wide.exceptAll(values).count() == 0
