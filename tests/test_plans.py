@@ -47,3 +47,19 @@ def test_year_filter_is_a_range_on_the_column(spark):
     text = filter_years(staging, "permit_issued_date", 2023, 2025)._jdf.queryExecution() \
         .optimizedPlan().toString()
     assert "year(" not in text and "2026-01-01" in text
+
+
+def test_fact_joins_are_not_forced_to_broadcast(spark):
+    from tessera.plans.warehouse import warehouse_frames
+    raw = read_table(spark, folder("sf0.001"), RAW_TABLE)
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        fact = warehouse_frames(raw)["fact_permits"]
+        text = fact._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    # Only the bounded id-offset tables are broadcast by hint; every dimension
+    # lookup is left to the size threshold, so with it off they all shuffle.
+    lookups = text.count("SortMergeJoin") + text.count("ShuffledHashJoin")
+    assert lookups >= 4
