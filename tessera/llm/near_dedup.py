@@ -163,7 +163,7 @@ def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
 
 def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                     size: int = 5, percent: int = 80, bands: int = BANDS, rows: int = ROWS) -> DataFrame:
-    """Per row: ``doc_id, n_shingles, component_id, kept, copy`` of the near-duplicate groups.
+    """Per row: ``doc_id, n_shingles, component_id, kept, group, text_key`` of the near-duplicate groups.
 
     Documents are linked when 100 * |A and B| >= ``percent`` * |A or B| over their
     sets of distinct ``size``-word shingles.  ``component_id`` is the smallest id
@@ -177,7 +177,7 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
     other.  No pair between components is left untested.
 
     NULL and empty texts have no shingles, are linked with nothing and stand
-    alone.  Repeated ids are separate rows.  NULL ids are grouped like others; a
+    alone, without a ``group``.  Repeated ids are separate rows.  NULL ids are grouped like others; a
     group's id is its smallest non-NULL one.  Extra columns are ignored.
     """
     scratch = Scratch(documents.sparkSession)
@@ -235,7 +235,7 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
 
     home = classes.join(roots, "node", "left").select("node", F.coalesce("root", "node").alias("root"), F.col("found.doc_id").alias("low"))
     least = home.groupBy("root").agg(F.min("low").alias("component_id"))
-    groups = scratch.store(home.where("root IS NOT NULL").join(least, "root").select("node", "component_id"))
+    groups = scratch.store(home.where("root IS NOT NULL").join(least, "root").select("node", "component_id", "root"))
     return _placed(profiles, groups)
 
 
@@ -243,10 +243,34 @@ def _placed(profiles: DataFrame, groups: DataFrame) -> DataFrame:
     joined = profiles.select("doc_id", "n_shingles", "node", "text_key").join(groups, "node", "left")
     component = F.when(F.col("node").isNull(), F.col("doc_id")).otherwise(F.col("component_id"))
     return joined.select("doc_id", "n_shingles", component.alias("component_id"),
-                         F.col("doc_id").eqNullSafe(component).alias("kept"), "node", "text_key")
+                         F.col("doc_id").eqNullSafe(component).alias("kept"), F.col("root").alias("group"), "text_key")
+
+
+def drop_near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", **options) -> DataFrame:
+    """``documents`` with one row of each near-duplicate group, that of the smallest id.
+
+    Of rows that share this id, one stays.  Texts without words are all kept.
+    """
+    scratch = Scratch(documents.sparkSession)
+    found = scratch.store(near_duplicates(documents, id_column, text_column, **options).where("group IS NOT NULL"))
+    rows = found.groupBy("group", "doc_id", "text_key").agg(F.count("*").alias("copies"))
+    winners = scratch.store(rows.groupBy("group").agg(
+        F.min(F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "text_key", "copies")).alias("w"))
+        .select(F.col("w.doc_id").alias("_id"), F.col("w.text_key").alias("_key"), F.col("w.copies").alias("_copies")))
+    # No words, no shingles: such texts form no group and bypass the lookup.
+    blank = F.length(F.regexp_replace(F.coalesce(F.col(text_column), F.lit("")), r"[\x20\x09-\x0D]+", "")) == 0
+    texts = documents.withColumn("_text_key", F.xxhash64(F.col(text_column).cast("string")))
+
+    def chosen(which: DataFrame) -> DataFrame:
+        return texts.join(which, F.col(id_column).cast("long").eqNullSafe(F.col("_id")) & (F.col("_text_key") == F.col("_key")))
+
+    kept = chosen(winners.where("_copies = 1")).select(*documents.columns).union(documents.where(blank))
+    if winners.where("_copies > 1").isEmpty():
+        return kept
+    return kept.union(chosen(winners.where("_copies > 1")).dropDuplicates(["_id", "_key"]).select(*documents.columns))
 
 
 def run_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate groups of the documents table over two-word shingles."""
     documents = spark.read.parquet(f"{folder}/documents.parquet")
-    return near_duplicates(documents, size=2).drop("node", "text_key")
+    return near_duplicates(documents, size=2).drop("group", "text_key")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 BUCKETS = 8192
 FLOOR = -0.22
+FACTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "ratio", "base_failed", "kept")
 SPACE = " \t\n\x0b\x0c\r"
 
 
@@ -23,10 +24,10 @@ def word_array(text: Column) -> Column:
         F.split(bare, r"[\x20\x09-\x0D]+"))
 
 
-def repeated_word_count(words: str, width: int = 8) -> Column:
+def repeated_word_count(words: Column, width: int = 8) -> Column:
     """Words inside ``width``-word windows that occur at least twice in the text.
 
-    ``words`` names a column; ``width`` is a power of two.  Window hashes are built
+    ``width`` is a power of two.  Window hashes are built
     by doubling: two neighbouring hashes make the hash of a window twice as wide.
     Only texts with a repeated window sort their windows to find what those cover.
     """
@@ -36,7 +37,7 @@ def repeated_word_count(words: str, width: int = 8) -> Column:
         return _let(F.transform(hashes, lambda h, i: F.xxhash64(h, F.get(hashes, i + reach))),
                     lambda wider: doubled(wider, 2 * reach))
 
-    single = F.transform(F.col(words), lambda w: F.xxhash64(w))
+    single = F.transform(words, lambda w: F.xxhash64(w))
     windows = F.when(F.size(words) > width, F.slice(
         _let(single, lambda h: doubled(h, 1)), F.lit(1), F.size(words) - width + 1)).otherwise(
         F.array().cast("array<bigint>"))
@@ -63,15 +64,15 @@ def _let(value: Column, use) -> Column:
     return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
-def ngram_buckets(words: str, buckets: int = BUCKETS) -> Column:
+def ngram_buckets(words: Column, buckets: int = BUCKETS) -> Column:
     """Hashed two-grams of word endings: a bucket for each word and the one after it.
 
     Endings rather than words keep the model dense: they repeat in every text,
     whereas most pairs of words are unique.  ``buckets`` is a power of two.
     """
     ending = lambda word: F.substring(word, -2, 2)
-    return F.transform(F.col(words), lambda w, i: F.xxhash64(
-        ending(w), ending(F.get(F.col(words), i + 1))).bitwiseAND(F.lit(buckets - 1)).cast("int"))
+    return F.transform(words, lambda w, i: F.xxhash64(
+        ending(w), ending(F.get(words, i + 1))).bitwiseAND(F.lit(buckets - 1)).cast("int"))
 
 
 def likelihood_ratios(documents: DataFrame, trusted: DataFrame, id_column: str, text_column: str,
@@ -89,7 +90,7 @@ def likelihood_ratios(documents: DataFrame, trusted: DataFrame, id_column: str,
     rows = documents.select(F.col(id_column).alias("_id"), word_array(F.col(text_column)).alias("_words"))
     grams = (rows.join(F.broadcast(marks), F.col("_id") == F.col("_trusted"), "left")
              .select(F.col("_trusted").isNotNull().cast("int").alias("good"),
-                     F.explode(ngram_buckets("_words", buckets)).alias("bucket")))
+                     F.explode(ngram_buckets(F.col("_words"), buckets)).alias("bucket")))
     raw, kept = [1.0] * buckets, [0.0] * buckets
     for row in grams.groupBy("bucket").agg(F.count("*").alias("n"), F.sum("good").alias("good")).collect():
         raw[row["bucket"]] += row["n"]
@@ -99,6 +100,32 @@ def likelihood_ratios(documents: DataFrame, trusted: DataFrame, id_column: str,
             for k, r in zip(kept, raw)]
 
 
+def text_facts(text: Column, ratios: Column, floor: float = FLOOR) -> Column:
+    """Counts, likelihood ratio and verdict of one text as a struct.
+
+    One expression over words bound once, so filtering on a field costs one pass.
+    """
+    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
+    repeated_lines = F.coalesce(_let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))), F.lit(0))
+
+    def facts(words: Column) -> Column:
+        return _let(F.array_join(words, ""), lambda joined: F.struct(
+            F.size(words).cast("long").alias("n_words"),
+            F.length(joined).cast("long").alias("word_chars"),
+            F.regexp_count(joined, F.lit("[#*$%&|<>]")).cast("long").alias("n_symbols"),
+            repeated_lines.cast("long").alias("n_dup_lines"),
+            repeated_word_count(words).alias("n_repeat_words"),
+            F.when(F.size(words) > 0, F.aggregate(ngram_buckets(words), F.lit(0.0), lambda total, b:
+                   total + F.get(ratios, b)) / F.size(words)).alias("ratio")))
+
+    def verdict(f: Column) -> Column:
+        failed = (f["n_words"] < 20) | (100 * f["n_repeat_words"] > 30 * f["n_words"])
+        return F.struct(*[f[name].alias(name) for name in FACTS[:-2]], failed.alias("base_failed"),
+                        (~failed & (F.coalesce(f["ratio"], F.lit(0.0)) >= floor)).alias("kept"))
+
+    return _let(_let(word_array(text), facts), verdict)
+
+
 def judge_documents(documents: DataFrame, trusted: DataFrame, id_column: str = "doc_id",
                     text_column: str = "text", floor: float = FLOOR) -> DataFrame:
     """All rows of ``documents`` with their counts, score and verdict.
@@ -111,25 +138,10 @@ def judge_documents(documents: DataFrame, trusted: DataFrame, id_column: str = "
     dropped in any case.  So NULL, empty and blank texts, which have no words and
     a NULL ratio, are dropped.  Repeated rows get equal verdicts.
     """
-    table = F.from_json(F.lit(json.dumps(likelihood_ratios(documents, trusted, id_column, text_column))), "array<double>")
-    text = F.col(text_column)
-    grams = ngram_buckets("_words")
-    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
-    counted = documents.withColumn("_words", word_array(text)).withColumns({
-        "n_words": F.size("_words").cast("long"),
-        "_joined": F.array_join("_words", ""),
-        "n_dup_lines": F.coalesce(_let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))), F.lit(0)).cast("long"),
-        "n_repeat_words": repeated_word_count("_words"),
-        "ratio": _let(grams, lambda g: F.when(F.size(g) > 0, F.aggregate(
-            g, F.lit(0.0), lambda total, b: total + F.get(table, b)) / F.size(g))),
-    })
-    failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
-    return counted.withColumns({
-        "word_chars": F.length("_joined").cast("long"),
-        "n_symbols": F.regexp_count("_joined", F.lit("[#*$%&|<>]")).cast("long"),
-        "base_failed": failed,
-        "kept": ~failed & (F.coalesce("ratio", F.lit(0.0)) >= floor),
-    }).drop("_words", "_joined")
+    ratios = likelihood_ratios(documents, trusted, id_column, text_column)
+    table = F.from_json(F.lit(json.dumps(ratios)), "array<double>")
+    judged = documents.withColumn("_facts", text_facts(F.col(text_column), table, floor))
+    return judged.withColumns({name: F.col("_facts")[name] for name in FACTS}).drop("_facts")
 
 
 def trusted_ids(spark: SparkSession, folder: str) -> DataFrame:

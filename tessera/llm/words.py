@@ -105,3 +105,13 @@ def slices(batch: pa.RecordBatch, texts: str, limit: int = 1 << 23) -> list[pa.R
     group = (np.cumsum(sizes) - sizes) // limit
     cuts = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), len(sizes)]
     return [batch.slice(a, b - a) for a, b in zip(cuts, cuts[1:]) if b > a]
+
+
+def count_words(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Number of words of each text."""
+    first = ~_SPACE[data]
+    first[1:] &= _SPACE[data[:-1]]
+    inner = offsets[:-1][offsets[:-1] < len(data)]
+    first[inner] = ~_SPACE[data[inner]]
+    total = np.concatenate([[0], np.cumsum(first)])
+    return total[offsets[1:]] - total[offsets[:-1]]
