@@ -26,6 +26,8 @@ from tessera.tasks import ship_by_value
 #: A word with the spaces before it; no piece reaches from one into the next.
 UNIT = re.compile(rb" *[^ ]+| +")
 SLICE = 1 << 22
+#: Places for remembered answers on which pieces may follow each other.
+SLOTS = 1 << 22
 ship_by_value(__name__)
 
 
@@ -63,7 +65,8 @@ class PieceEncoder:
         width = max(map(len, raw), default=1)
         self.bytes = np.frombuffer(b"".join(p.ljust(width, b"\0") for p in raw), np.uint8).reshape(len(raw), width)
         self.single = np.array([len(p) == 1 for p in self.pieces])
-        self.known, self.follows = np.zeros(0, np.int64), np.zeros(0, bool)
+        self.answers: dict[int, bool] = {}
+        self.slots, self.follows = np.full(SLOTS, -1), np.zeros(SLOTS, bool)
 
     def merged(self, text: str) -> list[str]:
         """Byte-pair merging of a short text, best score first, then leftmost."""
@@ -77,19 +80,26 @@ class PieceEncoder:
 
     def may_follow(self, before: np.ndarray, piece: np.ndarray) -> np.ndarray:
         """Whether merging leaves ``before`` and ``piece`` apart; answers are remembered."""
-        codes, each = np.unique(before * (self.other + 1) + piece, return_inverse=True)
-        new = codes[~np.isin(codes, self.known)] if len(self.known) else codes
-        if len(new):
-            answers = []
-            for code in new.tolist():
-                a, b = divmod(code, self.other + 1)
-                left = self.pieces[a] if a < self.other else ""
-                right = self.pieces[b] if b < self.other else ""
-                answers.append(not right or self.merged(left + right) == [p for p in (left, right) if p])
-            known = np.concatenate([self.known, new])
-            order = np.argsort(known)
-            self.known, self.follows = known[order], np.concatenate([self.follows, answers])[order].astype(bool)
-        return self.follows[np.searchsorted(self.known, codes)][each]
+        codes = before * (self.other + 1) + piece
+        slot = codes * 0x9E3779B1 >> 12 & SLOTS - 1
+        missed = np.flatnonzero(self.slots[slot] != codes)
+        good = self.follows[slot]
+        if len(missed):
+            new, each = np.unique(codes[missed], return_inverse=True)
+            answers = np.array([self.answer(code) for code in new.tolist()])
+            good[missed] = answers[each]
+            place = new * 0x9E3779B1 >> 12 & SLOTS - 1
+            place, last = np.unique(place, return_index=True)
+            self.slots[place], self.follows[place] = new[last], answers[last]
+        return good
+
+    def answer(self, code: int) -> bool:
+        if code not in self.answers:
+            a, b = divmod(code, self.other + 1)
+            left = self.pieces[a] if a < self.other else ""
+            right = self.pieces[b] if b < self.other else ""
+            self.answers[code] = not right or self.merged(left + right) == [p for p in (left, right) if p]
+        return self.answers[code]
 
     def edges(self, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Start and piece of every occurrence of every piece in ``data``."""
