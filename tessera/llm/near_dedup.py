@@ -23,6 +23,8 @@ from tessera.tasks import ship_by_value
 
 RING = 1 << 20
 BANDS, ROWS = 32, 5
+#: Classes and shingles of one block, and shingles compared at a time.
+BLOCK, SHINGLES, COLUMNS = 512, 1 << 22, 8192
 ship_by_value(__name__)
 ship_by_value("tessera.llm.words")
 
@@ -161,6 +163,57 @@ def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
     return roots if roots is not None else left.select(F.col("a").alias("node"), F.col("b").alias("root"))
 
 
+def _block_links(percent: int):
+    def run(table: pa.Table) -> pa.Table:
+        nodes, roots = table.column("node").to_pylist(), np.unique(table.column("root").to_pylist(), return_inverse=True)[1]
+        left = np.array(table.column("left").to_pylist(), bool)
+        if left.all() or not left.any():
+            return pa.table({"a": pa.array([], pa.binary()), "b": pa.array([], pa.binary())})
+        sets = [np.frombuffer(x, np.uint64) for x in table.column("shingles").to_pylist()]
+        sizes = np.array([len(x) for x in sets])
+        shingle = np.unique(np.concatenate(sets), return_inverse=True)[1]
+        row = np.repeat(np.arange(len(sets)), sizes)
+        order = np.argsort(shingle, kind="stable")
+        shingle, row = shingle[order], row[order]
+        common = np.zeros((int(left.sum()), int((~left).sum())), np.float32)
+        for at in range(0, int(shingle[-1]) + 1, COLUMNS):
+            a, b = np.searchsorted(shingle, (at, at + COLUMNS))
+            has = np.zeros((len(sets), COLUMNS), np.float32)
+            has[row[a:b], shingle[a:b] - at] = 1
+            common += has[left] @ has[~left].T
+        total = sizes[left][:, None] + sizes[~left] - common
+        alike = (100 * common.astype(np.float64) >= percent * total) & (roots[left][:, None] != roots[~left])
+        x, y = np.nonzero(alike)
+        # One link for each pair of components says as much as all of them.
+        pairs = roots[left][x] * (roots.max() + 1) + roots[~left][y]
+        x, y = (v[np.unique(pairs, return_index=True)[1]] for v in (x, y))
+        lefts, rights = np.flatnonzero(left)[x], np.flatnonzero(~left)[y]
+        return pa.table({"a": pa.array([nodes[i] for i in lefts], pa.binary()), "b": pa.array([nodes[i] for i in rights], pa.binary())})
+    return run
+
+
+def _links_between_components(shared: DataFrame, roots: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links between classes of one bucket that ``roots`` has in different components.
+
+    Of every bucket, classes outside its largest component are compared with all
+    others.  Both sides are dealt into blocks of about ``BLOCK`` shingle rows.
+    """
+    placed = shared.join(roots, "node", "left").select("band", "node", "n", F.coalesce("root", "node").alias("root"))
+    parts = placed.groupBy("band", "root").agg(F.count("*").alias("k"), F.sum("n").alias("w"))
+    apart = parts.groupBy("band").agg(
+        F.max(F.struct("k", "root"))["root"].alias("main"), F.count("*").alias("roots"), F.sum("k").alias("m"), F.sum("w").alias("w"),
+        F.max("k").alias("most")).where("roots > 1")
+    blocks = lambda rows: F.greatest(F.ceil(rows / BLOCK), F.ceil(F.col("w") / SHINGLES)).cast("int")
+    rest = placed.join(apart.select("band", "main", blocks(F.col("m") - F.col("most")).alias("ls"), blocks(F.col("m")).alias("rs")), "band")
+    spot = lambda count: F.pmod(F.xxhash64("node"), F.col(count)).cast("int")
+    every = lambda count: F.sequence(F.lit(0), F.col(count) - 1)
+    right = rest.select("band", "node", "root", F.lit(False).alias("left"), F.explode(every("ls")).alias("l"), spot("rs").alias("r"))
+    left = rest.where("root <> main").select("band", "node", "root", F.lit(True).alias("left"), spot("ls").alias("l"), F.explode(every("rs")).alias("r"))
+    dealt = left.union(right)
+    both = dealt.join(sets, "node")
+    return both.groupBy("band", "l", "r").applyInArrow(_block_links(percent), "a binary, b binary").distinct()
+
+
 def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                     size: int = 5, percent: int = 80, bands: int = BANDS, rows: int = ROWS) -> DataFrame:
     """Per row: ``doc_id, n_shingles, component_id, kept, group, text_key`` of the near-duplicate groups.
@@ -172,9 +225,10 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
     and closer pairs less often.
 
     Rows with equal sets form one class, so copies are compared once.  In each
-    bucket every class is compared with one leader; once links have merged most
-    classes, only classes of one bucket that are still apart are compared with each
-    other.  No pair between components is left untested.
+    bucket every class is compared with one leader, which merges most of a large
+    group.  Classes of one bucket that are still apart are then compared in blocks
+    of bounded size that return confirmed links only, so no pair between components
+    is left untested.
 
     NULL and empty texts have no shingles, are linked with nothing and stand
     alone, without a ``group``.  Repeated ids are separate rows.  NULL ids are grouped like others; a
@@ -210,28 +264,8 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
     stars = shared.where("node <> leader").select(F.col("leader").alias("a"), F.col("node").alias("b"), "n").distinct()
     links = confirm(stars.join(sizes, "a").where(alike(F.col("n"), F.col("n_a"))).select("a", "b"))
     roots = connected_components(links, scratch)
-    budget = 4 * classes.count()
-    for turn in range(1, 1_000_000):
-        placed = scratch.store(shared.join(roots, "node", "left").select("band", "node", "n", F.coalesce("root", "node").alias("root")))
-        parts = placed.groupBy("band", "root").agg(F.count("*").alias("k"))
-        apart = parts.groupBy("band").agg(F.sum("k").alias("m"), F.sum(F.col("k") * F.col("k")).alias("within"),
-                                          F.count("*").alias("roots")).where("roots > 1")
-        pairs_left = apart.agg(F.sum((F.col("m") * F.col("m") - F.col("within")) / 2)).first()[0] or 0
-        if not pairs_left:
-            break
-        rest = placed.join(apart.select("band"), "band", "left_semi")
-        if pairs_left <= budget:
-            other = rest.select("band", F.col("node").alias("b"), F.col("n").alias("n_b"), F.col("root").alias("root_b"))
-            tried = rest.select("band", F.col("node").alias("a"), F.col("n").alias("n_a"), F.col("root").alias("root_a")).join(other, "band").where("a < b AND root_a <> root_b")
-        else:
-            order = F.struct(F.xxhash64("node", F.lit(turn)).alias("h"), F.col("node").alias("a"), F.col("n").alias("n_a"), F.col("root").alias("root_a"))
-            lead = rest.groupBy("band").agg(F.min(order).alias("lead")).select("band", "lead.*")
-            tried = rest.select("band", F.col("node").alias("b"), F.col("n").alias("n_b"), F.col("root").alias("root_b")).join(lead, "band").where("root_a <> root_b")
-        found = confirm(tried.where(alike(F.col("n_a"), F.col("n_b"))).select("a", "b").distinct())
-        links = scratch.store(links.union(found))
-        roots = connected_components(links, scratch)
-        if pairs_left <= budget:
-            break
+    found = _links_between_components(shared, roots, sets, percent)
+    roots = connected_components(links.union(found), scratch)
 
     home = classes.join(roots, "node", "left").select("node", F.coalesce("root", "node").alias("root"), F.col("found.doc_id").alias("low"))
     least = home.groupBy("root").agg(F.min("low").alias("component_id"))
