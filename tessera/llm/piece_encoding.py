@@ -25,7 +25,7 @@ from tessera.tasks import ship_by_value
 
 #: A word with the spaces before it; no piece reaches from one into the next.
 UNIT = re.compile(rb" *[^ ]+| +")
-SLICE = 1 << 22
+SLICE = 1 << 21
 #: Places for remembered answers on which pieces may follow each other.
 SLOTS = 1 << 22
 ship_by_value(__name__)
