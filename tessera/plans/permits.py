@@ -129,11 +129,15 @@ def permit_sequence(base: DataFrame, later: DataFrame) -> DataFrame:
 
     File order inside each export is record-id order, and every record of the
     later export comes after every record of the base: the order key is
-    (``export_position``, ``OBJECTID``).  A later record with an ``OBJECTID``
-    already in the base is an exact copy of that base record; it is left out so
-    that a copy never counts as newer than a revision between the two.
+    (``export_position``, ``OBJECTID``).  A later record that equals a base record
+    in every column is left out, so that a copy never counts as newer than a
+    revision between the two; one that differs in any column is a revision and stays.
     """
-    copies_removed = later.join(base.select(RAW_ORDER_COLUMN), RAW_ORDER_COLUMN, "left_anti")
+    # A NULL does not change a hash, so where the NULLs are is hashed as well.
+    content = F.xxhash64(*[F.col(f"`{c}`") for c in base.columns], *[F.col(f"`{c}`").isNull() for c in base.columns])
+    seen = base.select(RAW_ORDER_COLUMN, content.alias("_content"))
+    copies_removed = later.withColumn("_content", content).join(
+        seen, [RAW_ORDER_COLUMN, "_content"], "left_anti").drop("_content").select(*later.columns)
     return (base.withColumn(EXPORT_POSITION, F.lit(0))
             .unionByName(copies_removed.withColumn(EXPORT_POSITION, F.lit(1))))
 

@@ -332,6 +332,25 @@ def empty_like(spark: SparkSession, schema: T.StructType | str) -> DataFrame:
 
 # -- jobs ------------------------------------------------------------------
 
+def source_version(spark: SparkSession, folder: str) -> str:
+    """A name for the present state of the raw export: its files' paths, sizes and times.
+
+    Read through the binary-file source with only its metadata columns and reduced
+    where it is read, so neither contents nor listing reach one place.
+    """
+    files = spark.read.format("binaryFile").load(table_path(folder, RAW_TABLE))
+    row = files.select(F.xxhash64("path", "length", "modificationTime").alias("h")).agg(
+        F.count("*").alias("n"), F.expr("bit_xor(h)").alias("x"), F.expr("bit_xor(xxhash64(h))").alias("y")).first()
+    return f"{row['n']}_{(row['x'] or 0) & (2**64 - 1):016x}{(row['y'] or 0) & (2**64 - 1):016x}"
+
+
+def warehouse_of(spark: SparkSession, folder: str, warehouse_dir: str | None, namespace: str) -> Warehouse:
+    """The namespace that holds the tables built from this state of ``folder`` and no others."""
+    wh = Warehouse(spark, f"{namespace}_{source_version(spark, folder)}", warehouse_dir)
+    wh.ensure_namespace()
+    return wh
+
+
 def _staged(spark: SparkSession, folder: str, wh: Warehouse) -> DataFrame:
     return wh.publish(clean_permits(read_table(spark, folder, RAW_TABLE)), "permit_staging")
 
@@ -340,20 +359,18 @@ def run_build_permit_warehouse(spark: SparkSession, folder: str,
                                warehouse_dir: str | None = None,
                                namespace: str = "permit_warehouse") -> DataFrame:
     """Build the warehouse; on a key violation publish nothing and return no rows."""
-    wh = Warehouse(spark, namespace, warehouse_dir)
-    wh.ensure_namespace()
-    signature = source_signature(spark, folder)
+    wh = warehouse_of(spark, folder, warehouse_dir, namespace)
     try:
         counts = build_permit_warehouse(wh, read_table(spark, folder, RAW_TABLE))
     except KeyViolation:
         return empty_like(spark, "table_name string, row_count bigint")
-    wh.publish(signature, SOURCE_TABLE)
+    mark_complete(wh)
     return counts
 
 
 def run_dimension(spark: SparkSession, folder: str, dim: Dimension,
                   warehouse_dir: str | None = None,
-                  namespace: str = "permit_warehouse") -> DataFrame:
+                  namespace: str = "permit_tables") -> DataFrame:
     """Publish one dimension built from freshly staged permits."""
     wh = Warehouse(spark, namespace, warehouse_dir)
     staging = _staged(spark, folder, wh)
@@ -389,47 +406,31 @@ def run_dwelling_unit_dim(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_permit_dates(spark: SparkSession, folder: str, warehouse_dir: str | None = None,
-                     namespace: str = "permit_warehouse") -> DataFrame:
+                     namespace: str = "permit_tables") -> DataFrame:
     """Publish the permit dates table built from freshly staged permits."""
     wh = Warehouse(spark, namespace, warehouse_dir)
     return wh.publish(permit_dates(_staged(spark, folder, wh)), "permit_dates")
 
 
-SOURCE_TABLE = "build_source"
+COMPLETE_TABLE = "build_complete"
 
 
-def source_signature(spark: SparkSession, folder: str) -> DataFrame:
-    """Path, size and modification time of the raw export's files.
-
-    Read through the binary-file source with only its metadata columns, so the
-    files' contents are not read.
-    """
-    files = spark.read.format("binaryFile").load(table_path(folder, RAW_TABLE))
-    return files.select("path", "length", "modificationTime")
-
-
-def published_for(wh: Warehouse, signature: DataFrame) -> bool:
-    """True when every table is published and was built from ``signature``."""
-    if not all(wh.exists(n) for n in (*TABLE_ORDER, SOURCE_TABLE)):
-        return False
-    recorded = wh.read(SOURCE_TABLE)
-    current = signature.collect()
-    return sorted(map(tuple, recorded.collect())) == sorted(map(tuple, current))
+def mark_complete(wh: Warehouse) -> None:
+    """Publish, last of all, the table that says the build has every table."""
+    wh.publish(wh.spark.range(1), COMPLETE_TABLE)
 
 
 def warehouse_tables(spark: SparkSession, folder: str, warehouse_dir: str | None = None,
                      namespace: str = "permit_warehouse") -> dict[str, DataFrame]:
-    """The published warehouse built from ``folder``, building it if needed.
+    """The warehouse built from ``folder`` as it is now, building it if needed.
 
-    A warehouse already published from the same raw files (same paths, sizes
-    and modification times) is reused; otherwise it is rebuilt and published.
+    Every state of a raw export has a namespace of its own, so tables of different
+    builds never mix, and a build that stops midway leaves earlier ones whole.
     """
-    wh = Warehouse(spark, namespace, warehouse_dir)
-    wh.ensure_namespace()
-    signature = source_signature(spark, folder)
-    if not published_for(wh, signature):
+    wh = warehouse_of(spark, folder, warehouse_dir, namespace)
+    if not all(wh.exists(n) for n in (*TABLE_ORDER, COMPLETE_TABLE)):
         build_permit_warehouse(wh, read_table(spark, folder, RAW_TABLE))
-        wh.publish(signature, SOURCE_TABLE)
+        mark_complete(wh)
     return {name: wh.read(name) for name in TABLE_ORDER}
 
 
@@ -462,16 +463,21 @@ def run_fact_permits(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_fact_foreign_key_violations(spark: SparkSession, folder: str) -> DataFrame:
-    """Check the fact table's references against a freshly built warehouse.
+    """References of the stored fact table that the stored dimensions do not hold.
 
-    The tables are written before publication so that the check runs on what
-    was stored; a broken reference is reported here rather than failing.
+    Where the load fails on a broken unique key nothing is stored, and the tables are
+    checked as they would have been.
     """
-    wh = Warehouse(spark, "permit_warehouse_check", None)
-    staging = wh.publish(clean_permits(read_table(spark, folder, RAW_TABLE)), "permit_staging")
-    keys = {d.table: dimension_keys(staging, d) for d in DIMENSIONS}
-    dims = {d.table: narrow_dimension(keys[d.table], d) for d in DIMENSIONS}
-    return fact_foreign_key_violations(fact_permits(staging, keys), dims, permit_dates(staging))
+    try:
+        return stored_key_violations(warehouse_tables(spark, folder))
+    except KeyViolation:
+        return stored_key_violations(warehouse_frames(read_table(spark, folder, RAW_TABLE)))
+
+
+def stored_key_violations(tables: dict[str, DataFrame]) -> DataFrame:
+    """Foreign-key violations among written warehouse tables."""
+    dims = {d.table: tables[d.table] for d in DIMENSIONS}
+    return fact_foreign_key_violations(tables["fact_permits"], dims, tables["permit_dates"])
 
 
 def run_permit_key_violations(spark: SparkSession, folder: str) -> DataFrame:
@@ -485,7 +491,7 @@ def run_permits_missing_from_fact(spark: SparkSession, folder: str) -> DataFrame
 
 
 def run_fact_join_fanout(spark: SparkSession, folder: str, warehouse_dir: str | None = None,
-                         namespace: str = "permit_warehouse") -> DataFrame:
+                         namespace: str = "permit_tables") -> DataFrame:
     """Rows the literal dimension joins would give each staged permit."""
     wh = Warehouse(spark, namespace, warehouse_dir)
     staging = _staged(spark, folder, wh)

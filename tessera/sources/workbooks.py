@@ -11,6 +11,7 @@ must be one every executor can write (a shared or object-store path);
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 import pandas as pd
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.operators.relational import number_within
+from tessera.session import checkpoint_root
 from tessera.sources.xlsx import SHEET_ROWS, read_workbook, write_workbook
 from tessera.tasks import ship_by_value
 
@@ -41,7 +43,7 @@ def _filesystem(uri: str):
 
 
 def _python_value(v):
-    if v is None or (isinstance(v, float) and v != v):
+    if v is None or v is pd.NaT or (isinstance(v, float) and v != v):
         return None
     if isinstance(v, pd.Timestamp):
         return v.to_pydatetime()
@@ -58,7 +60,7 @@ def export_workbooks(df: DataFrame, folder: str, partition: Column | None,
     ``key_cols`` identify a row inside a partition; they fix which rows share a
     workbook.  Each workbook has a header row with ``df``'s columns in order,
     then at most ``sheet_rows`` rows, all full but the last of a partition.
-    Returns the manifest: partition value (as text), workbook number, rows and
+    Writes once, at the call, and returns the stored manifest: partition value (as text), workbook number, rows and
     path.
     """
     columns = df.columns
@@ -76,13 +78,18 @@ def export_workbooks(df: DataFrame, folder: str, partition: Column | None,
         path = f"{root}/{prefix}={partition}_workbook={workbook}.xlsx"
         rows = ([_python_value(v) for v in row]
                 for row in pdf[columns].astype(object).itertuples(index=False, name=None))
-        with fs.open_output_stream(path) as out:
+        # Attempts of one task never write the same file; the last to finish gives it its name.
+        attempt = f"{path}.{uuid.uuid4().hex}"
+        with fs.open_output_stream(attempt) as out:
             n = write_workbook(out, columns, rows)
+        fs.move(attempt, path)
         full = path if isinstance(fs, pafs.LocalFileSystem) else base.split("://")[0] + "://" + path
         return pd.DataFrame({"partition": [partition], "workbook": [workbook],
                              "rows": [n], "path": [full]})
 
-    return grouped.groupBy("_partition", "_workbook").applyInPandas(write, MANIFEST_SCHEMA)
+    manifest = grouped.groupBy("_partition", "_workbook").applyInPandas(write, MANIFEST_SCHEMA)
+    checkpoint_root(df.sparkSession)
+    return manifest.checkpoint()
 
 
 def _convert(values: list, dtype: T.DataType):

@@ -77,6 +77,19 @@ def column_index(letters: str) -> int:
     return n - 1
 
 
+# Characters XML cannot hold, or would change, are written as _xHHHH_, as is text that looks like it.
+_UNSAFE = re.compile(r"[\x00-\x08\x0B-\x1F\uFFFE\uFFFF]|_(?=x[0-9A-Fa-f]{4}_)")
+_CODED = re.compile(r"_x([0-9A-Fa-f]{4})_")
+
+
+def _encoded(text: str) -> str:
+    return escape(_UNSAFE.sub(lambda m: f"_x{ord(m[0]):04X}_", text))
+
+
+def _decoded(text: str) -> str:
+    return _CODED.sub(lambda m: chr(int(m[1], 16)), text)
+
+
 def _cell(ref: str, value) -> str:
     if value is None:
         return ""
@@ -91,7 +104,7 @@ def _cell(ref: str, value) -> str:
         return f'<c r="{ref}" s="2"><v>{serial!r}</v></c>'
     if isinstance(value, dt.date):
         return f'<c r="{ref}" s="1"><v>{(value - EPOCH.date()).days}</v></c>'
-    text = escape(str(value))
+    text = _encoded(str(value))
     return f'<c r="{ref}" t="inlineStr"><is><t xml:space="preserve">{text}</t></is></c>'
 
 
@@ -140,7 +153,7 @@ def _shared_strings(zf: zipfile.ZipFile) -> list[str]:
     if "xl/sharedStrings.xml" not in zf.namelist():
         return []
     root = ET.fromstring(zf.read("xl/sharedStrings.xml"))
-    return ["".join(t.text or "" for t in si.iter(_q("t"))) for si in root.iter(_q("si"))]
+    return [_decoded("".join(t.text or "" for t in si.iter(_q("t")))) for si in root.iter(_q("si"))]
 
 
 _DATE_CODE = re.compile(r"[dmyhs]", re.IGNORECASE)
@@ -196,7 +209,7 @@ def read_workbook(data: bytes) -> Iterator[list]:
 def _value(c, strings: list[str], dates: set[int]):
     kind = c.get("t", "n")
     if kind == "inlineStr":
-        return "".join(t.text or "" for t in c.iter(_q("t")))
+        return _decoded("".join(t.text or "" for t in c.iter(_q("t"))))
     v = c.find(_q("v"))
     if v is None or v.text is None:
         return None
