@@ -41,12 +41,15 @@ def parse_timestamp(col: Column | str, formats: Sequence[str] = PERMIT_DATE_FORM
 
     Impossible calendar dates (``2/30/2019``) and junk (``TBD``, the empty
     text) give NULL rather than an error, and the result does not depend on
-    which layout the first row happens to use.
+    which layout the first row happens to use.  A column that already holds
+    dates or timestamps keeps its values, time of day included.
     """
     c = F.col(col) if isinstance(col, str) else col
     parsed = [_parse_one(c, fmt) for fmt in formats]
     out = parsed[0] if len(parsed) == 1 else F.coalesce(*parsed)
-    return out.cast("timestamp_ntz")
+    # The type is known when the query is planned, so only one branch remains.
+    return F.when(F.typeof(c).isin("date", "timestamp", "timestamp_ntz"), c.try_cast("timestamp_ntz")) \
+        .otherwise(out.cast("timestamp_ntz"))
 
 
 def parses(col: Column | str, formats: Sequence[str] = PERMIT_DATE_FORMATS) -> Column:

@@ -4,18 +4,46 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.operators.profiling import null_counts
 
 
+# Bits of the whole-number types.
+INTEGER_BITS = {"tinyint": 8, "smallint": 16, "int": 32, "integer": 32, "bigint": 64}
+
+
+def _range(declared: str) -> tuple[str, str] | None:
+    """Smallest and largest value of a whole-number or decimal type, as text."""
+    if declared in INTEGER_BITS:
+        half = 2 ** (INTEGER_BITS[declared] - 1)
+        return str(-half), str(half - 1)
+    if declared.startswith("decimal("):
+        precision, scale = (int(v) for v in declared[len("decimal("):-1].split(","))
+        largest = "9" * (precision - scale) + "." + "9" * scale
+        return f"-{largest}", largest
+    return None
+
+
+def _clamped(c: Column, declared: str) -> Column:
+    """``c`` as the declared type, numbers beyond its range moved to the range's end."""
+    value, limits = c.try_cast(declared), _range(declared)
+    if limits is None:
+        return value
+    low, high = (F.lit(v).cast(declared) for v in limits)
+    size = c.try_cast("double")
+    # NaN has no place in the range and sorts above every number.
+    return F.when(value.isNotNull() | F.isnan(size), value).when(size > 0, high).when(size < 0, low)
+
+
 def conform_types(df: DataFrame, spec: Mapping[str, str], lenient: bool = False) -> DataFrame:
     """Cast columns to declared types such as ``varchar(100)``, ``decimal(5,2)``.
 
     Strict mode fails on text longer than its declared length and on numbers
     that do not fit (ANSI casts).  Lenient mode cuts text to the length and
-    turns numbers that do not fit into NULL, as a permissive load would.
+    moves numbers outside the type's range to its nearest end, as a permissive
+    load would; what cannot be read as the type at all becomes NULL.
     """
     out = {}
     for col, declared in spec.items():
@@ -29,7 +57,7 @@ def conform_types(df: DataFrame, spec: Mapping[str, str], lenient: bool = False)
                 out[col] = F.when(F.char_length(c) <= n, c.cast("string")).when(c.isNull(), None) \
                     .otherwise(F.raise_error(F.concat(F.lit(f"{col} longer than {n}: "), c)))
         elif lenient:
-            out[col] = F.expr(f"try_cast(`{col}` AS {t})")
+            out[col] = _clamped(c, t)
         else:
             out[col] = c.cast(t)
     return df.withColumns(out)

@@ -27,7 +27,7 @@ from tessera.operators.ml.prepare import (
 )
 from tessera.operators.ml.split import stratified_split
 from tessera.operators.profiling import null_counts, preview, profile_columns
-from tessera.sources.tables import read_table
+from tessera.sources.tables import csv_header, read_csv, read_table
 from tessera.sources.warehouse import Warehouse
 
 TRANSACTIONS = "card_transactions"
@@ -73,9 +73,24 @@ def ingest_transactions(df: DataFrame) -> tuple[DataFrame, DataFrame]:
     return valid, bad
 
 
+def raw_transactions(spark: SparkSession, source: str) -> DataFrame:
+    """The transactions of a folder of raw tables, or of a CSV export with a header.
+
+    ``source`` ends in ``.csv`` for an export (one file, or a folder or pattern of
+    that ending).  Its columns are matched by name to the declared types; others
+    stay text.
+    """
+    if not source.lower().rstrip("/").endswith(".csv"):
+        return read_table(spark, source, TRANSACTIONS)
+    declared = {f.name: f for f in TRANSACTION_SCHEMA.fields}
+    header = csv_header(spark, source)
+    return read_csv(spark, source, T.StructType(
+        [declared.get(c, T.StructField(c, T.StringType())) for c in header]))
+
+
 def transactions(spark: SparkSession, folder: str) -> DataFrame:
     """Transactions with the declared schema and NaN turned into NULL."""
-    return enforce_schema(read_table(spark, folder, TRANSACTIONS))
+    return enforce_schema(raw_transactions(spark, folder))
 
 
 # -- split and preparation ---------------------------------------------------
@@ -196,24 +211,24 @@ def run_ingest_transactions(spark: SparkSession, folder: str, warehouse_dir: str
                             namespace: str = "fraud") -> DataFrame:
     """Write the typed table and the quarantine of bad rows; return valid rows."""
     wh = fraud_warehouse(spark, warehouse_dir, namespace)
-    valid, bad = ingest_transactions(read_table(spark, folder, TRANSACTIONS))
+    valid, bad = ingest_transactions(raw_transactions(spark, folder))
     wh.publish(bad, "transactions_quarantine")
     return wh.publish(valid, "transactions_typed")
 
 
 def run_preview_transactions(spark: SparkSession, folder: str) -> DataFrame:
     """First and last five transactions in file (id) order."""
-    return preview(read_table(spark, folder, TRANSACTIONS), ID, 5)
+    return preview(raw_transactions(spark, folder), ID, 5)
 
 
 def run_profile_transactions(spark: SparkSession, folder: str) -> DataFrame:
     """Position, name, type and present-value count of every transaction column."""
-    return profile_columns(read_table(spark, folder, TRANSACTIONS))
+    return profile_columns(raw_transactions(spark, folder))
 
 
 def run_transaction_null_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Missing values (NULL or NaN) per transaction column."""
-    return null_counts(read_table(spark, folder, TRANSACTIONS))
+    return null_counts(raw_transactions(spark, folder))
 
 
 def _matrix(spark: SparkSession, folder: str) -> DataFrame:
@@ -239,7 +254,9 @@ def run_target_correlation_absolute(spark: SparkSession, folder: str) -> DataFra
 
 def run_top_correlated_matrix(spark: SparkSession, folder: str, n: int = 15) -> DataFrame:
     """Correlation matrix of the label and its most correlated columns."""
-    matrix = _matrix(spark, folder)
+    computed = _matrix(spark, folder)
+    # One row per pair of the declared columns: small, and read three times below.
+    matrix = spark.createDataFrame(computed.collect(), computed.schema)
     return top_correlated_matrix(matrix, rank_correlations(matrix, LABEL), n)
 
 

@@ -11,7 +11,7 @@ from tessera.plans.permits import RAW_DATE_COLUMNS, RAW_TABLE, clean_permits
 from tessera.plans.prices import PRICES_TABLE, prices_long
 from tessera.session import warehouse_root
 from tessera.sources.tables import read_table
-from tessera.sources.workbooks import export_workbooks, read_workbooks, workbook_header
+from tessera.sources.workbooks import export_workbooks, read_workbooks, workbook_headers
 from tessera.sources.warehouse import Warehouse
 
 
@@ -47,11 +47,11 @@ def ingest_price_workbooks(spark: SparkSession, path: str,
                            schema: T.StructType | None = None) -> DataFrame:
     """Median-price workbooks into one wide table with file and row of origin.
 
-    Without a schema, ``Region`` is text and every other header of the first
-    workbook is a price column.
+    Without a schema, ``Region`` is text and every other header found in any
+    workbook is a price column, NULL for the workbooks that lack it.
     """
     if schema is None:
-        header = workbook_header(spark, path)
+        header = workbook_headers(spark, path)
         schema = T.StructType([T.StructField(h, T.StringType() if h == "Region"
                                              else T.DoubleType()) for h in header])
     return read_workbooks(spark, path, schema)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import types as T
 
 
@@ -24,6 +24,16 @@ def read_table(spark: SparkSession, folder: str, name: str,
     return reader.parquet(table_path(folder, name))
 
 
+def _csv_reader(spark: SparkSession) -> DataFrameReader:
+    # A file whose header differs from the schema fails instead of shifting columns.
+    return spark.read.option("header", True).option("escape", '"').option("enforceSchema", False)
+
+
+def csv_header(spark: SparkSession, path: str) -> list[str]:
+    """Column names of delimited text, from its first line."""
+    return _csv_reader(spark).csv(path).columns
+
+
 def read_csv(spark: SparkSession, path: str,
              schema: T.StructType | str | None = None) -> DataFrame:
     """Read delimited text with a header row.
@@ -31,7 +41,7 @@ def read_csv(spark: SparkSession, path: str,
     Pass a schema in production; without one the types are inferred, which
     costs an extra pass over the data.
     """
-    reader = spark.read.option("header", True).option("escape", '"')
+    reader = _csv_reader(spark)
     if schema is not None:
         reader = reader.schema(schema)
     else:

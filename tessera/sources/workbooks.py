@@ -132,7 +132,7 @@ def read_workbooks(spark: SparkSession, path: str, schema: T.StructType,
             for file_path, content in zip(pdf["path"], pdf["content"]):
                 rows = read_workbook(bytes(content))
                 header = next(rows, [])
-                where = {h: i for i, h in enumerate(header) if h is not None}
+                where = {str(h): i for i, h in enumerate(header) if h is not None}
                 buffer, row_no = [], 1
                 for row in rows:
                     row_no += 1
@@ -146,14 +146,28 @@ def read_workbooks(spark: SparkSession, path: str, schema: T.StructType,
     return files.mapInPandas(parse, out_schema)
 
 
-def workbook_header(spark: SparkSession, path: str, glob: str = "*.xlsx") -> list[str]:
-    """Header row of one workbook under ``path`` (one file is read)."""
+def workbook_headers(spark: SparkSession, path: str, glob: str = "*.xlsx") -> list[str]:
+    """Every header found in any workbook under ``path``, in sheet order.
+
+    Each task reads the first row of its files; only the distinct headers, ordered
+    by their leftmost position and then by name, reach the driver.
+    """
     files = (spark.read.format("binaryFile").option("pathGlobFilter", glob)
-             .option("recursiveFileLookup", "true").load(path).select("content").limit(1))
-    first = files.collect()
-    if not first:
-        raise FileNotFoundError(f"no workbook under {path}")
-    return [h for h in next(read_workbook(bytes(first[0]["content"])), []) if h is not None]
+             .option("recursiveFileLookup", "true").load(path).select("content"))
+
+    def headers(batches):
+        for pdf in batches:
+            for content in pdf["content"]:
+                first = next(read_workbook(bytes(content)), [])
+                found = [(i, str(h)) for i, h in enumerate(first) if h is not None]
+                yield pd.DataFrame(found, columns=["position", "header"])
+
+    found = files.mapInPandas(headers, "position int, header string")
+    ordered = found.groupBy("header").agg(F.min("position").alias("position")).orderBy("position", "header")
+    names = [r["header"] for r in ordered.collect()]
+    if not names:
+        raise FileNotFoundError(f"no workbook with a header under {path}")
+    return names
 
 
 def _frame(buffer, where, schema, names, file_path) -> pd.DataFrame:

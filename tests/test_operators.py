@@ -168,7 +168,7 @@ def test_conform_types_strict_and_lenient(spark):
     from tessera.operators.conform import conform_types, drop_sparse_columns
     df = spark.createDataFrame([("Yes", 1234.567), ("N", 1.0)], "f string, x double")
     lenient = conform_types(df, {"f": "char(1)", "x": "decimal(5,2)"}, lenient=True).collect()
-    assert [(r.f, None if r.x is None else float(r.x)) for r in lenient] == [("Y", None), ("N", 1.0)]
+    assert [(r.f, None if r.x is None else float(r.x)) for r in lenient] == [("Y", 999.99), ("N", 1.0)]
     with pytest.raises(Exception):
         conform_types(df, {"f": "char(1)"}).collect()
     sparse = spark.createDataFrame([(None, 1), (None, 2)], "a string, b long")
