@@ -27,7 +27,7 @@ from tessera.operators.ml.prepare import (
 )
 from tessera.operators.ml.split import stratified_split
 from tessera.operators.profiling import null_counts, preview, profile_columns
-from tessera.sources.tables import csv_header, read_csv, read_table
+from tessera.sources.tables import csv_header, read_csv, read_table, source_version, table_path
 from tessera.sources.warehouse import Warehouse
 
 TRANSACTIONS = "card_transactions"
@@ -73,6 +73,11 @@ def ingest_transactions(df: DataFrame) -> tuple[DataFrame, DataFrame]:
     return valid, bad
 
 
+def is_csv(source: str) -> bool:
+    """True for a CSV export, false for a folder of raw tables."""
+    return source.lower().rstrip("/").endswith(".csv")
+
+
 def raw_transactions(spark: SparkSession, source: str) -> DataFrame:
     """The transactions of a folder of raw tables, or of a CSV export with a header.
 
@@ -80,7 +85,7 @@ def raw_transactions(spark: SparkSession, source: str) -> DataFrame:
     that ending).  Its columns are matched by name to the declared types; others
     stay text.
     """
-    if not source.lower().rstrip("/").endswith(".csv"):
+    if not is_csv(source):
         return read_table(spark, source, TRANSACTIONS)
     declared = {f.name: f for f in TRANSACTION_SCHEMA.fields}
     header = csv_header(spark, source)
@@ -202,9 +207,16 @@ def fraud_warehouse(spark: SparkSession, warehouse_dir: str | None = None,
 
 
 def written_split(spark: SparkSession, folder: str, wh: Warehouse | None = None) -> DataFrame:
-    """Split the transactions once and publish it as ``transaction_split``."""
+    """The published split of the transactions as they are now, written if missing.
+
+    Every job on the same files reads the same table; changed files get a new one.
+    """
     wh = wh or fraud_warehouse(spark)
-    return wh.publish(split_transactions(transactions(spark, folder)), "transaction_split")
+    path = folder if is_csv(folder) else table_path(folder, TRANSACTIONS)
+    name = f"transaction_split_{source_version(spark, path)}"
+    if wh.exists(name):
+        return wh.read(name)
+    return wh.publish(split_transactions(transactions(spark, folder)), name)
 
 
 def run_ingest_transactions(spark: SparkSession, folder: str, warehouse_dir: str | None = None,

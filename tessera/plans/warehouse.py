@@ -21,7 +21,7 @@ from tessera.operators.relational import (
     assign_dense_ids, distinct_rows, foreign_key_violations, key_violations, lookup_ids,
 )
 from tessera.plans.permits import RAW_TABLE, clean_permits
-from tessera.sources.tables import read_table, table_path
+from tessera.sources.tables import read_table, source_version, table_path
 from tessera.sources.warehouse import Warehouse
 
 
@@ -332,21 +332,9 @@ def empty_like(spark: SparkSession, schema: T.StructType | str) -> DataFrame:
 
 # -- jobs ------------------------------------------------------------------
 
-def source_version(spark: SparkSession, folder: str) -> str:
-    """A name for the present state of the raw export: its files' paths, sizes and times.
-
-    Read through the binary-file source with only its metadata columns and reduced
-    where it is read, so neither contents nor listing reach one place.
-    """
-    files = spark.read.format("binaryFile").load(table_path(folder, RAW_TABLE))
-    row = files.select(F.xxhash64("path", "length", "modificationTime").alias("h")).agg(
-        F.count("*").alias("n"), F.expr("bit_xor(h)").alias("x"), F.expr("bit_xor(xxhash64(h))").alias("y")).first()
-    return f"{row['n']}_{(row['x'] or 0) & (2**64 - 1):016x}{(row['y'] or 0) & (2**64 - 1):016x}"
-
-
 def warehouse_of(spark: SparkSession, folder: str, warehouse_dir: str | None, namespace: str) -> Warehouse:
     """The namespace that holds the tables built from this state of ``folder`` and no others."""
-    wh = Warehouse(spark, f"{namespace}_{source_version(spark, folder)}", warehouse_dir)
+    wh = Warehouse(spark, f"{namespace}_{source_version(spark, table_path(folder, RAW_TABLE))}", warehouse_dir)
     wh.ensure_namespace()
     return wh
 

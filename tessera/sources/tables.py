@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -47,3 +48,15 @@ def read_csv(spark: SparkSession, path: str,
     else:
         reader = reader.option("inferSchema", True)
     return reader.csv(path)
+
+
+def source_version(spark: SparkSession, path: str) -> str:
+    """A name for the present state of a raw table: its files' paths, sizes and times.
+
+    Read through the binary-file source with only its metadata columns and reduced
+    where it is read, so neither contents nor listing reach one place.
+    """
+    files = spark.read.format("binaryFile").load(path)
+    row = files.select(F.xxhash64("path", "length", "modificationTime").alias("h")).agg(
+        F.count("*").alias("n"), F.expr("bit_xor(h)").alias("x"), F.expr("bit_xor(xxhash64(h))").alias("y")).first()
+    return f"{row['n']}_{(row['x'] or 0) & (2**64 - 1):016x}{(row['y'] or 0) & (2**64 - 1):016x}"

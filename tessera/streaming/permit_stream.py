@@ -1,125 +1,60 @@
 """Permit staging maintained continuously from the raw export read as a stream.
 
-Each micro-batch is cleaned with the staging rules, reduced to the latest
-passing record per permit, and upserted into a staging table partitioned by a
-hash bucket of the permit number.  Only the buckets a batch touches are
-rewritten: their merged rows go to a new folder and the catalog partitions are
-then pointed at it, so readers never see a half-written bucket and untouched
-buckets are never copied.
-
-The merge keeps, per permit, the record with the greatest ``objectid`` (file
-order), so the result does not depend on batch boundaries and replaying a
-batch after a stop changes nothing.  Stream progress lives in a checkpoint
-below ``spark.checkpoint.dir`` whose path is recorded on the staging table,
-which pairs the table with the progress that produced it.
+Each micro-batch is cleaned with the staging rules, reduced to the latest passing
+record per permit and added to the staging table's changes, so a batch costs what
+its own rows cost, however large the table has grown.  Reading the table keeps, per
+permit, the change with the greatest ``objectid`` (file order); the result does not
+depend on batch boundaries, and replaying a batch after a stop replaces its own
+changes and no others.
+
+Changes and stream progress lie side by side below the warehouse folder, so a new
+session resumes where the last one stopped, with or without a lasting catalog.
 """
 
 from __future__ import annotations
 
 import hashlib
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tessera.operators.cleaning import dedupe_keep_last
 from tessera.plans.permits import ORDER_COLUMN, RAW_TABLE, STAGING_COLUMNS, issued_permits
-from tessera.session import checkpoint_root
 from tessera.sources.tables import table_path
 from tessera.sources.warehouse import Warehouse
 
-BUCKET = "bucket"
-CHECKPOINT_PROPERTY = "tessera.stream.checkpoint"
-
-
-def bucket_of(col: str, buckets: int):
-    """Stable bucket of a key; NULL keys share one bucket."""
-    return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
-
-
-class StagingUpsert:
-    """``foreachBatch`` sink upserting cleaned permits into a bucketed table."""
-
-    def __init__(self, wh: Warehouse, table: str, buckets: int):
-        self.wh, self.table, self.buckets = wh, table, buckets
-
-    def columns(self) -> list[str]:
-        return [ORDER_COLUMN, *STAGING_COLUMNS]
-
-    def latest(self, raw_batch: DataFrame) -> DataFrame:
-        passing = issued_permits(raw_batch).select(*self.columns())
-        latest = dedupe_keep_last(passing, ["permit_number"], ORDER_COLUMN)
-        return latest.withColumn(BUCKET, bucket_of("permit_number", self.buckets))
 
-    def __call__(self, raw_batch: DataFrame, epoch_id: int) -> None:
-        incoming = self.latest(raw_batch).cache()
-        try:
-            touched = sorted(r[BUCKET] for r in incoming.select(BUCKET).distinct().collect())
-            if not touched:
-                return
-            current = self.wh.read(self.table).where(F.col(BUCKET).isin(touched))
-            merged = dedupe_keep_last(current.unionByName(incoming),
-                                      ["permit_number"], ORDER_COLUMN)
-            folder = (f"{self.wh.folder}/{self.table}/epoch_{epoch_id:010d}_"
-                      f"{uuid.uuid4().hex[:8]}")
-            merged.write.mode("overwrite").partitionBy(BUCKET).parquet(folder)
-            self.point(touched, folder)
-        finally:
-            incoming.unpersist()
-
-    def point(self, buckets: list[int], folder: str) -> None:
-        name = self.wh.qualified(self.table)
-        specs = " ".join(f"PARTITION ({BUCKET}={b}) LOCATION '{folder}/{BUCKET}={b}'"
-                         for b in buckets)
-        self.wh.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {specs}")
-        for b in buckets:
-            self.wh.spark.sql(f"ALTER TABLE {name} PARTITION ({BUCKET}={b}) "
-                              f"SET LOCATION '{folder}/{BUCKET}={b}'")
-        self.wh.spark.sql(f"REFRESH TABLE {name}")
-
-
-def _create_table(wh: Warehouse, table: str, schema_ddl: str, checkpoint: str) -> None:
-    wh.ensure_namespace()
-    wh.spark.sql(
-        f"CREATE TABLE {wh.qualified(table)} ({schema_ddl}, {BUCKET} int) USING parquet "
-        f"PARTITIONED BY ({BUCKET}) LOCATION '{wh.folder}/{table}' "
-        f"TBLPROPERTIES ('{CHECKPOINT_PROPERTY}' = '{checkpoint}')")
-
-
-def _checkpoint_of(wh: Warehouse, table: str) -> str:
-    rows = wh.spark.sql(f"SHOW TBLPROPERTIES {wh.qualified(table)}").collect()
-    return {r["key"]: r["value"] for r in rows}[CHECKPOINT_PROPERTY]
+def latest_changes(raw: DataFrame) -> DataFrame:
+    """The latest passing record per permit, with its place in file order."""
+    return dedupe_keep_last(issued_permits(raw).select(ORDER_COLUMN, *STAGING_COLUMNS),
+                            ["permit_number"], ORDER_COLUMN)
 
 
 def stream_permit_staging(spark: SparkSession, source_folder: str, wh: Warehouse,
                           table: str = "permit_staging", source_glob: str | None = None,
-                          buckets: int = 64, max_files_per_trigger: int = 1,
-                          checkpoint: str | None = None) -> DataFrame:
+                          max_files_per_trigger: int = 1000) -> DataFrame:
     """Run the stream over the files available now and return the staging rows.
 
-    The first run creates the table and its checkpoint; later runs resume from
-    the checkpoint and process only files not seen before.
+    The raw export is one file, or a folder of part files, of the usual name, or
+    whatever ``source_glob`` matches below ``source_folder``.  Later runs process
+    only files not seen before.
     """
-    glob = source_glob or f"{RAW_TABLE}.parquet"
-    sample = spark.read.option("pathGlobFilter", glob).parquet(source_folder)
-    if not wh.exists(table):
-        stream_id = hashlib.md5(f"{source_folder}|{wh.folder}|{table}".encode()).hexdigest()[:12]
-        checkpoint = checkpoint or f"{checkpoint_root(spark)}/permit_stream/{stream_id}/{wh.run_id}"
-        upsert = StagingUpsert(wh, table, buckets)
-        ddl = upsert.latest(sample).drop(BUCKET).schema.toDDL()
-        _create_table(wh, table, ddl, checkpoint)
-    checkpoint = _checkpoint_of(wh, table)
+    state = f"{wh.folder}/{table}"
+    # Written as a pattern, the path may name a single file as well as a folder.
+    source_path = f"{source_folder.rstrip('/')}/{source_glob or '{' + RAW_TABLE + '.parquet}'}"
+    sample = spark.read.parquet(source_path)
+
+    def add_changes(batch: DataFrame, epoch: int) -> None:
+        latest_changes(batch).write.mode("overwrite").parquet(f"{state}/changes/batch={epoch}")
+
     source = (spark.readStream.schema(sample.schema)
-              .option("pathGlobFilter", glob)
-              .option("maxFilesPerTrigger", max_files_per_trigger)
-              .parquet(source_folder))
-    query = (source.writeStream.foreachBatch(StagingUpsert(wh, table, buckets))
-             .option("checkpointLocation", checkpoint)
+              .option("maxFilesPerTrigger", max_files_per_trigger).parquet(source_path))
+    query = (source.writeStream.foreachBatch(add_changes)
+             .option("checkpointLocation", f"{state}/progress")
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
-    return wh.read(table).select(*STAGING_COLUMNS)
+    changes = spark.read.schema(latest_changes(sample).schema).parquet(f"{state}/changes")
+    return dedupe_keep_last(changes.select(ORDER_COLUMN, *STAGING_COLUMNS),
+                            ["permit_number"], ORDER_COLUMN).select(*STAGING_COLUMNS)
 
 
 def run_stream_permit_staging(spark: SparkSession, folder: str,

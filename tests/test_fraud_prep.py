@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -34,6 +36,17 @@ def test_split_has_exact_quotas_and_ignores_partitioning(spark):
     assert {(r.id, r.split) for r in split.collect()} == {(r.id, r.split) for r in again.collect()}
 
 
+def test_split_tests_the_smallest_hashes_without_moving_rows(spark):
+    df = labelled(spark, 9000, 11)
+    split = stratified_split(df, "Class", "id")
+    assert "Exchange" not in split._jdf.queryExecution().executedPlan().toString()
+    expected = set()
+    for label, quota in split_quotas({0: 9000, 1: 11}, 0.2).items():
+        ids = [r.id for r in df.where(F.col("Class") == label).collect()]
+        expected |= set(sorted(ids, key=lambda i: hashlib.md5(f"42:{i}".encode()).hexdigest())[:quota])
+    assert {r.id for r in split.where("split = 'test'").collect()} == expected
+
+
 def test_class_weights(spark):
     train = labelled(spark, 8, 2)
     row = positive_class_weight(train, "Class").first()

@@ -33,12 +33,12 @@ def test_stream_in_pieces_equals_batch_and_resumes(spark, scratch_dir):
     write_pieces(spark, raw, pieces, [0, 900, 2100, 3000, 10**12])
     wh = Warehouse(spark, "stream_test", f"{scratch_dir}/wh")
     out = stream_permit_staging(spark, pieces, wh, source_glob="building_permits_part*.parquet",
-                                buckets=8)
+                                max_files_per_trigger=1)
     expected = clean_permits(raw)
     assert out.count() == expected.count()
     assert out.exceptAll(expected).count() == 0 and expected.exceptAll(out).count() == 0
     again = stream_permit_staging(spark, pieces, wh, source_glob="building_permits_part*.parquet",
-                                  buckets=8)
+                                  max_files_per_trigger=1)
     assert again.count() == expected.count()
 
 
@@ -48,13 +48,30 @@ def test_stream_resumes_after_a_stop_with_new_files(spark, scratch_dir):
     wh = Warehouse(spark, "stream_resume", f"{scratch_dir}/wh")
     glob = "building_permits_part*.parquet"
     write_pieces(spark, raw.where(F.col("OBJECTID") <= 2000), pieces, [0, 1000, 2000])
-    partial = stream_permit_staging(spark, pieces, wh, source_glob=glob, buckets=8)
+    partial = stream_permit_staging(spark, pieces, wh, source_glob=glob, max_files_per_trigger=1)
     assert partial.count() == clean_permits(raw.where(F.col("OBJECTID") <= 2000)).count()
     later = f"{scratch_dir}/stream_resume_later"
     write_pieces(spark, raw.where(F.col("OBJECTID") > 2000), later, [2000, 3500, 10**12])
     for name in sorted(os.listdir(later)):
         if name.endswith(".parquet"):
             os.link(f"{later}/{name}", f"{pieces}/{name.replace('part0', 'part1')}")
-    resumed = stream_permit_staging(spark, pieces, wh, source_glob=glob, buckets=8)
+    resumed = stream_permit_staging(spark, pieces, wh, source_glob=glob, max_files_per_trigger=1)
     expected = clean_permits(raw)
     assert resumed.exceptAll(expected).count() == 0 and expected.exceptAll(resumed).count() == 0
+
+
+def test_stream_reads_a_folder_of_part_files_and_adds_only_new_rows(spark, scratch_dir):
+    raw = read_table(spark, folder("odd"), "building_permits")
+    source = f"{scratch_dir}/stream_parts"
+    table = f"{source}/building_permits.parquet"
+    wh = Warehouse(spark, "stream_parts", f"{scratch_dir}/wh")
+    raw.where(F.col("OBJECTID") <= 2000).repartition(3).write.parquet(table)
+    stream_permit_staging(spark, source, wh)
+    raw.where(F.col("OBJECTID") > 2000).repartition(2).write.mode("append").parquet(table)
+    # Another handle on the same folder, as a new session would have.
+    out = stream_permit_staging(spark, source, Warehouse(spark, "stream_parts", f"{scratch_dir}/wh"))
+    expected = clean_permits(raw)
+    assert out.exceptAll(expected).count() == 0 and expected.exceptAll(out).count() == 0
+    changes = spark.read.parquet(f"{wh.folder}/permit_staging/changes")
+    later = raw.where(F.col("OBJECTID") > 2000)
+    assert changes.where("batch = 1").count() == clean_permits(later).count()
