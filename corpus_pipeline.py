@@ -21,8 +21,9 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def apply_quality_classifier(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that the classifier finds more likely bad than good."""
-    return quality_classifier.keep_good_documents(docs, spark.read.parquet(f"{folder}/labels.parquet"))
+    """Drop documents that the classifier, fitted on all labelled raw ones, finds more likely bad than good."""
+    read = lambda name: spark.read.parquet(f"{folder}/{name}.parquet")
+    return quality_classifier.keep_good_documents(docs, read("documents"), read("labels"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

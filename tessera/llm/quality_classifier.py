@@ -168,14 +168,16 @@ def score_documents(documents: DataFrame, labels: DataFrame, learn_from: Column,
     return found.mapInArrow(scored, f"id {kind}, score double, predicted int").withColumnRenamed("id", id_column)
 
 
-def keep_good_documents(documents: DataFrame, labels: DataFrame, floor: float = 0.5, id_column: str = "doc_id",
-                        text_column: str = "text", label_column: str = "quality") -> DataFrame:
+def keep_good_documents(documents: DataFrame, labelled: DataFrame, labels: DataFrame, floor: float = 0.5,
+                        id_column: str = "doc_id", text_column: str = "text", label_column: str = "quality") -> DataFrame:
     """Rows of ``documents`` that score ``floor`` or more, learned from all labels.
 
-    Texts are scored where they are read, so no text is shuffled.
+    ``labelled`` holds the texts the labels belong to.  It is a table of its own, since
+    ``documents`` may have lost most of the bad ones already, and good ones alone teach
+    nothing.  Texts are scored where they are read, so no text is shuffled.
     """
     scratch = Scratch(documents.sparkSession)
-    model = fit_on_documents(_with_statistics(documents, id_column, text_column), labels, F.lit(True), id_column, label_column, scratch)
+    model = fit_on_documents(_with_statistics(labelled, id_column, text_column), labels, F.lit(True), id_column, label_column, scratch)
     place = documents.columns.index(text_column)
 
     def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -7,6 +7,7 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tessera.llm import quality_classifier, quality_rules, token_counts, vector_search
 
 
@@ -33,6 +34,19 @@ def test_classifier_learns_and_scores_every_row(spark):
     assert np.mean([r.predicted == (r.doc_id < 150) for r in unseen]) > 0.95
 
 
+def test_pipeline_classifier_learns_from_texts_dropped_before(spark, scratch_dir):
+    rng = random.Random(4)
+    good = [" ".join(rng.choices(["alpha", "beta", "gamma", "delta", "is", "of"], k=60)) + "." for _ in range(200)]
+    bad = [" ".join(rng.choices(["$$$", "BUY", "###", "|", "NOW!!"], k=60)) for _ in range(200)]
+    raw = spark.createDataFrame(list(enumerate(good + bad)), "doc_id long, text string")
+    folder = f"{scratch_dir}/classifier-stage"
+    raw.write.parquet(f"{folder}/documents.parquet")
+    spark.createDataFrame([(i, int(i < 200)) for i in range(350)], "doc_id long, quality int").write.parquet(f"{folder}/labels.parquet")
+    left = raw.where("doc_id < 200 or doc_id >= 350")
+    kept = {r.doc_id for r in corpus_pipeline.apply_quality_classifier(spark, left, folder).collect()}
+    assert len([i for i in kept if i < 200]) >= 190 and len([i for i in kept if i >= 350]) <= 2
+
+
 def test_token_counts_match_greedy_search():
     rng = random.Random(6)
     piece = lambda: "".join(rng.choices("abé", k=rng.randint(1, 4))).encode()
