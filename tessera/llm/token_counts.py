@@ -21,25 +21,33 @@ from tessera.llm import words
 from tessera.tasks import ship_by_value
 
 DEAD = 2
+MARK = "▁".encode()
 ship_by_value(__name__)
 
 
 def vocabulary(model_file: str) -> tuple[list[bytes], list[bytes]]:
-    """Pieces that start a word and pieces that continue one, from a SentencePiece model."""
+    """Pieces that start a word, without their word mark, and all others, from a SentencePiece model.
+
+    The bare mark is a piece too, and empty here: any piece may follow it.
+    """
     from sentencepiece import SentencePieceProcessor
 
     model = SentencePieceProcessor(model_file=model_file)
     usable = [model.id_to_piece(i) for i in range(model.vocab_size())
               if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i))]
-    first = [p[1:].encode() for p in usable if p[0] == "▁" and len(p) > 1]
+    first = [p[1:].encode() for p in usable if p[0] == "▁"]
     return first, [p.encode() for p in usable if p[0] != "▁"]
 
 
 class LongestMatch:
-    """Transition, popped-count and end-count tables; states 0 and 1 start and continue a word."""
+    """Transition, popped-count and end-count tables; states 0 and 1 start and continue a word.
+
+    State 0 is where the word mark leads from state 1, so every word is read as if the
+    mark stood before it.
+    """
 
     def __init__(self, first: Iterable[bytes], later: Iterable[bytes]):
-        children: list[dict[int, int]] = [{}, {}, {}]
+        children: list[dict[int, int]] = [{}, {MARK[0]: 3}, {}, {MARK[1]: 4}, {MARK[2]: 0}]
         whole = {1}
         for root, pieces in ((0, first), (1, later)):
             for piece in pieces:
@@ -49,7 +57,7 @@ class LongestMatch:
                         children[at][byte] = len(children)
                         children.append({})
                     at = children[at][byte]
-                if at != root:
+                if at != 1:
                     whole.add(at)
         size = len(children)
         self.next = np.full((size, 256), DEAD, np.int32)
@@ -57,7 +65,7 @@ class LongestMatch:
         self.at_end = np.full(size, -1, np.int32)
         fail, pops = np.full(size, DEAD, np.int64), np.zeros(size, np.int64)
         self.at_end[1] = 0
-        level = np.array([0, 1])
+        level = np.array([1])
         while len(level):
             back = fail[level]
             linked = back != DEAD

@@ -6,6 +6,7 @@ import random
 
 import numpy as np
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
 
 import corpus_pipeline
 from tessera.llm import quality_classifier, quality_rules, token_counts, vector_search
@@ -69,6 +70,26 @@ def test_token_counts_match_greedy_search():
         assert got.tolist() == [greedy(w) for w in tried]
 
 
+def test_token_counts_of_words_without_a_marked_start(spark):
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    model = SentencePieceProcessor(model_file=file)
+    pieces = {model.id_to_piece(i) for i in range(model.vocab_size()) if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i))}
+
+    def greedy(word):
+        rest, count = "▁" + word, 0
+        while rest:
+            size = next((n for n in range(len(rest), 0, -1) if rest[:n] in pieces), None)
+            if size is None:
+                return 1
+            rest, count = rest[size:], count + 1
+        return count
+
+    tried = ["2024", "3rd", "1", "ñandú", "ñ", "中文" * 90, "的人", "the", "hello2024", "a▁the", "▁", "\U0001F9FF"]
+    rows = token_counts.count_tokens(spark.createDataFrame(list(enumerate(tried)), "doc_id long, text string"), file).collect()
+    assert {r.doc_id: r.n_tokens for r in rows} == {i: greedy(w) for i, w in enumerate(tried)}
+    assert greedy("2024") == 5 and greedy("中文" * 90) == 181
+
+
 def test_token_counts_keep_rows(spark):
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     rows = token_counts.count_tokens(spark.createDataFrame([(1, "the the"), (1, None), (None, "")], "doc_id long, text string"), model)
