@@ -14,6 +14,7 @@ from __future__ import annotations
 import hashlib
 import math
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -35,8 +36,19 @@ ship_by_value(__name__)
 
 
 def _above(changes: int, tries: int, chance: float) -> float:
-    """Probability of at least ``changes`` in ``tries``."""
-    return min(1.0, sum(math.comb(tries, k) * chance**k * (1 - chance) ** (tries - k) for k in range(changes, tries + 1)))
+    """Probability of at least ``changes`` in ``tries``, summed from ``changes`` away from the mean, where terms shrink."""
+    rising = changes > tries * chance
+    k = changes if rising else changes - 1
+    if k < 0:
+        return 1.0
+    odds, total = chance / (1 - chance), 0.0
+    term = math.exp(math.lgamma(tries + 1) - math.lgamma(k + 1) - math.lgamma(tries - k + 1)
+                    + k * math.log(chance) + (tries - k) * math.log1p(-chance))
+    while term > total * 1e-17:
+        total += term
+        term *= (tries - k) / (k + 1) * odds if rising else k / (tries - k + 1) / odds
+        k += 1 if rising else -1
+    return min(1.0, total if rising else 1 - total)
 
 
 def _below(z: float) -> float:
@@ -47,18 +59,18 @@ def ordinary_probability(token: str) -> float:
     """How likely an ordinary token would look as random as this one.
 
     The encoding is the smallest alphabet holding the token: hexadecimal, base 32
-    or base 64.  Tokens without both letters and digits count as ordinary.  Only
-    the first 512 characters of a longer token are weighed; more cannot change
-    the outcome, since the evidence is then overwhelming either way.
+    or base 64.  Tokens without both letters and digits count as ordinary.  The whole
+    token is weighed, since a secret may follow a long ruler or filling.
     """
-    body = [c for c in token[:512] if c.isalnum()]
+    body = [c for c in token if c.isalnum()]
     size = len(body)
     if size < 16 or not any(c.isdigit() for c in body) or not any(c.isalpha() for c in body):
         return 1.0
-    letters = set(body)
+    counts = Counter(body)
+    letters = set(counts)
     alphabet = 16 if letters <= set("0123456789abcdef") or letters <= set("0123456789ABCDEF") else (
         32 if letters <= set("ABCDEFGHIJKLMNOPQRSTUVWXYZ234567") else 62)
-    squares = sum(body.count(c) ** 2 for c in letters)
+    squares = sum(n * n for n in counts.values())
     chi_squared = alphabet / size * squares - size
     pairs = (chi_squared + size) * size / alphabet - size
     expected = size * (size - 1) * max(LETTERS_AGREE, 1.5 / alphabet)
