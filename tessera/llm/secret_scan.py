@@ -86,6 +86,17 @@ def ordinary_probability(token: str) -> float:
     return min(1.0, *(3 * p / (i + 1) for i, p in enumerate(ordered)))
 
 
+def uncovered(start: int, end: int, taken: list[tuple[int, int]]) -> Iterator[tuple[int, int]]:
+    """Parts of a span outside the sorted spans ``taken``."""
+    for a, b in taken:
+        if a > start:
+            yield start, min(a, end)
+        start = max(start, b)
+        if start >= end:
+            return
+    yield start, end
+
+
 def find_secrets(text: str) -> list[tuple[int, int, int]]:
     """(start, number of its kind, end) of every secret, in order; code points, end exclusive."""
     spans = []
@@ -100,12 +111,21 @@ def find_secrets(text: str) -> list[tuple[int, int, int]]:
         mean = sum(b - a for a, b in found) / len(found)
         tested = sorted((ordinary_probability(text[a:b]) * mean / (b - a), a, b) for a, b in found)
         passed = max((i for i, (p, _, _) in enumerate(tested, 1) if p <= ALPHA * i / len(tested)), default=0)
+        random = {(a, b) for _, a, b in tested[:passed]}
+        bar = ALPHA * max(passed, 1) / len(tested)
         at = 0
-        for a, b in sorted((a, b) for _, a, b in tested[:passed]):
+        for a, b in found:
             while at < len(taken) and taken[at][1] <= a:
                 at += 1
-            if at == len(taken) or taken[at][0] >= b:
-                spans.append((a, 3, b))
+            last = at
+            while last < len(taken) and taken[last][0] < b:
+                last += 1
+            if last == at:
+                spans += [(a, 3, b)] if (a, b) in random else []
+            else:
+                # What known formats leave of a token is judged by itself: it may be a label or another secret.
+                spans += [(x, 3, y) for x, y in uncovered(a, b, taken[at:last])
+                          if ordinary_probability(text[x:y]) * mean / (y - x) <= bar]
     return sorted(spans)
 
 
