@@ -209,3 +209,12 @@ def test_dates_parse_to_their_own_midnight_in_any_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
     assert out == [dt.datetime(2018, 11, 4)] * 3
+
+
+def test_missed_quartiles_are_ranked_again(spark, monkeypatch):
+    def refuse(*_):
+        raise AssertionError("merges all values of a column in one task")
+
+    monkeypatch.setattr(F, "percentile", refuse)
+    rows = describe_columns(spark.createDataFrame([(1.0, 5.0), (2.0, None)], "a double, b double")).collect()
+    assert [(r.q25, r.q50, r.q75) for r in rows] == [(1.25, 1.5, 1.75), (5.0, 5.0, 5.0)]
