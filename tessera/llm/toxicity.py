@@ -23,7 +23,7 @@ from tessera.tasks import ship_by_value
 
 BITS = 20
 RATE, SMOOTH, L1, L2 = 3.0, 1.0, 3.0, 1.0
-ROUNDS, SHARD_ROWS, MOST_LABELS = 3, 4000, 500_000
+ROUNDS, SHARD_ROWS, MOST_LABELS = 3, 10_000, 500_000
 #: Pairs of neighbouring words, and of words with one other between them.
 GAPS = (1, 2)
 #: ASCII marks separate words as blanks do.
