@@ -50,6 +50,8 @@ JOBS: dict[str, Job] = {
     "permits_missing_from_fact": warehouse.run_permits_missing_from_fact,
     "fact_join_fanout": warehouse.run_fact_join_fanout,
     "type_conformance_violations": warehouse.run_type_conformance_violations,
+    "conform_permit_types": warehouse.run_conform_permit_types,
+    "refresh_permit_warehouse": warehouse.run_refresh_permit_warehouse,
     # permit reports
     "top_neighborhoods_by_dwelling": permit_reports.run_top_neighborhoods_by_dwelling,
     "top_neighborhoods_by_zoning": permit_reports.run_top_neighborhoods_by_zoning,

@@ -167,10 +167,10 @@ def foreign_key_violations(child: DataFrame, parent: DataFrame, child_col: str,
 
 
 def insert_ignore(target: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Rows of ``incoming`` whose key (NULL-safe) is not in ``target``."""
+    """Rows of ``incoming`` whose key is not in ``target``; NULL equals NULL, text up to case and accents."""
+    types = _types(incoming)
     existing = target.select(*[_q(k).alias("_t_" + k) for k in keys])
-    cond = None
+    cond = F.lit(True)
     for k in keys:
-        c = incoming[k].eqNullSafe(existing["_t_" + k])
-        cond = c if cond is None else cond & c
+        cond = cond & fold(_q(k), types[k]).eqNullSafe(fold(F.col("_t_" + k), types[k]))
     return incoming.join(existing, cond, "left_anti")

@@ -135,14 +135,14 @@ def monthly_permit_counts(staging: DataFrame, year: int = 2022) -> DataFrame:
 def _tables(spark: SparkSession, folder: str) -> Tables:
     """The published warehouse for ``folder``; built first when absent or stale.
 
-    When the warehouse cannot be loaded because a key is broken, the report
-    runs over the same tables as lazy frames instead, so it still describes
-    the staged permits.
+    When the load fails because a key is broken there is nothing to report on, and
+    all tables are empty.
     """
     try:
         return warehouse_tables(spark, folder)
     except KeyViolation:
-        return warehouse_frames(read_table(spark, folder, RAW_TABLE))
+        frames = warehouse_frames(read_table(spark, folder, RAW_TABLE))
+        return {name: frame.where(F.lit(False)) for name, frame in frames.items()}
 
 
 def run_top_neighborhoods_by_dwelling(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,6 +16,7 @@ from tessera.operators.cleaning import (
     cast_identifier, cast_nullable_int, dedupe_keep_last, drop_columns, filter_years,
     flag_mismatch, normalize_columns, rename_columns, select_columns,
 )
+from tessera.operators.relational import insert_ignore
 from tessera.sources.tables import read_table
 from tessera.sources.warehouse import Warehouse
 
@@ -154,9 +155,7 @@ def incremental_permit_load(existing: DataFrame, incoming: DataFrame) -> DataFra
     revisions; a NULL permit number is one key.  Appending the result to the
     existing staging is idempotent: a second load finds every key present.
     """
-    keys = existing.select(F.col("permit_number").alias("_staged"))
-    return incoming.join(keys, incoming["permit_number"].eqNullSafe(keys["_staged"]),
-                         "left_anti")
+    return insert_ignore(existing, incoming, ["permit_number"])
 
 
 def latest_permit_records(raw: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 SELECT s.permit_number, l.location_id, z.zoning_id, d.dwelling_unit_id, t.permit_type_id,
-       CAST(s.new_units_permitted AS INTEGER) AS new_units_permitted,
-       CAST(s.demolished_units_permitted AS INTEGER) AS demolished_units_permitted,
-       CAST(s.net_units_permitted AS INTEGER) AS net_units_permitted
+       CAST(CASE WHEN s.new_units_permitted > 2147483647 THEN 2147483647 WHEN s.new_units_permitted < -2147483648 THEN -2147483648 ELSE s.new_units_permitted END AS INTEGER) AS new_units_permitted,
+       CAST(CASE WHEN s.demolished_units_permitted > 2147483647 THEN 2147483647 WHEN s.demolished_units_permitted < -2147483648 THEN -2147483648 ELSE s.demolished_units_permitted END AS INTEGER) AS demolished_units_permitted,
+       CAST(CASE WHEN s.net_units_permitted > 2147483647 THEN 2147483647 WHEN s.net_units_permitted < -2147483648 THEN -2147483648 ELSE s.net_units_permitted END AS INTEGER) AS net_units_permitted
 FROM staging AS s
 JOIN location_keys AS l
   ON lower(strip_accents(s.project_address)) IS NOT DISTINCT FROM lower(strip_accents(l.project_address))
@@ -31,3 +31,8 @@ WHERE s.permit_number IS NOT NULL AND s.project_address IS NOT NULL
   AND s.zoning_primary_zone IS NOT NULL AND s.zoning_reported_zone IS NOT NULL
   AND s.dwelling_unit_type IS NOT NULL AND s.dwelling_unit_type_code IS NOT NULL
   AND s.permit_stage IS NOT NULL AND s.type_of_permit IS NOT NULL
+  AND NOT EXISTS (
+    SELECT 1 FROM zoning_keys
+    WHERE zoning_primary_zone IS NOT NULL AND zoning_reported_zone IS NOT NULL
+    GROUP BY lower(strip_accents(zoning_primary_zone)), lower(strip_accents(zoning_reported_zone))
+    HAVING count(*) > 1)

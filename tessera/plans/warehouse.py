@@ -9,6 +9,7 @@ row carrying that permit's own attribute values, so it never fans out.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -17,10 +18,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.functions.text import fold
+from tessera.operators.conform import conform_types
 from tessera.operators.relational import (
-    assign_dense_ids, distinct_rows, foreign_key_violations, key_violations, lookup_ids,
+    assign_dense_ids, distinct_rows, foreign_key_violations, insert_ignore, key_violations, lookup_ids,
 )
-from tessera.plans.permits import RAW_TABLE, clean_permits
+from tessera.plans.permits import RAW_TABLE, UPDATES_TABLE, clean_permits, merge_permit_exports
 from tessera.sources.tables import read_table, source_version, table_path
 from tessera.sources.warehouse import Warehouse
 
@@ -74,6 +76,20 @@ TEXT_LENGTHS = {
     "zoning_classification": 50, "zoning_reported_zone": 50, "dwelling_unit_type_code": 50,
     "condo_parcel_or_plat": 1,
 }
+NUMBER_TYPES = {
+    "community_reporting_area_number": "decimal(5,2)", "council_district": "int",
+    "longitude": "decimal(10,7)", "latitude": "decimal(10,7)",
+    "issued_quarter": "int", "final_quarter": "int",
+    "new_units_permitted": "int", "demolished_units_permitted": "int", "net_units_permitted": "int",
+}
+DATE_TYPES = {"application_date": "date", "issued_date": "date", "final_date": "date"}
+COLUMN_TYPES = {**{c: f"varchar({n})" for c, n in TEXT_LENGTHS.items()}, **NUMBER_TYPES, **DATE_TYPES}
+# Warehouse columns that have another name in staging.
+STAGED_NAMES = {"issued_date": "permit_issued_date", "final_date": "permit_final_date",
+                "issued_quarter": "quarter_issued", "final_quarter": "quarter_final"}
+# All staged columns the warehouse holds, in the order of its tables.
+CONFORMED_COLUMNS = ("permit_number", *LOCATION.attributes, *ZONING.attributes, *PERMIT_TYPE.attributes,
+                     *DWELLING_UNIT.attributes, *DATE_TYPES, "issued_quarter", "final_quarter", *MEASURES)
 
 
 class KeyViolation(RuntimeError):
@@ -87,20 +103,9 @@ def dimension_keys(staging: DataFrame, dim: Dimension) -> DataFrame:
 
 
 def narrow_dimension(keys: DataFrame, dim: Dimension) -> DataFrame:
-    """Narrow staged values to the dimension's declared column types."""
-    if dim is LOCATION:
-        return keys.select(
-            "location_id", "project_address", "neighborhood", "community_reporting_area",
-            F.col("community_reporting_area_number").cast("decimal(5,2)")
-             .alias("community_reporting_area_number"),
-            F.col("council_district").cast("int").alias("council_district"),
-            "urban_village_name", "urban_village_type",
-            F.col("longitude").cast("decimal(10,7)").alias("longitude"),
-            F.col("latitude").cast("decimal(10,7)").alias("latitude"))
-    if dim is DWELLING_UNIT:
-        return keys.withColumn("condo_parcel_or_plat",
-                               F.substring("condo_parcel_or_plat", 1, 1))
-    return keys
+    """Fit the numbers of a dimension, and the condo flag, to their declared column types."""
+    declared = {c: t for c, t in COLUMN_TYPES.items() if c in dim.attributes and (c in NUMBER_TYPES or c == "condo_parcel_or_plat")}
+    return conform_types(keys, declared, lenient=True)
 
 
 def zoning_unique_violations(zoning: DataFrame) -> DataFrame:
@@ -109,15 +114,21 @@ def zoning_unique_violations(zoning: DataFrame) -> DataFrame:
                           primary=False)
 
 
+def with_warehouse_names(staging: DataFrame) -> DataFrame:
+    """Staged permits under the warehouse's column names."""
+    return staging.withColumnsRenamed({old: new for new, old in STAGED_NAMES.items()})
+
+
+def conform_permit_types(staging: DataFrame) -> DataFrame:
+    """Every staged permit fitted to the warehouse's column types, so that no value fails the load."""
+    return conform_types(with_warehouse_names(staging).select(*CONFORMED_COLUMNS), COLUMN_TYPES, lenient=True)
+
+
 def permit_dates(staging: DataFrame) -> DataFrame:
     """One row per staged permit with a permit number: dates and quarters."""
-    return staging.where(F.col("permit_number").isNotNull()).select(
-        "permit_number",
-        F.to_date("application_date").alias("application_date"),
-        F.to_date("permit_issued_date").alias("issued_date"),
-        F.to_date("permit_final_date").alias("final_date"),
-        F.col("quarter_issued").cast("int").alias("issued_quarter"),
-        F.col("quarter_final").cast("int").alias("final_quarter"))
+    columns = [*DATE_TYPES, "issued_quarter", "final_quarter"]
+    dated = with_warehouse_names(staging.where(F.col("permit_number").isNotNull())).select("permit_number", *columns)
+    return conform_types(dated, {c: COLUMN_TYPES[c] for c in columns}, lenient=True)
 
 
 def loadable_permits(staging: DataFrame) -> DataFrame:
@@ -151,9 +162,9 @@ def fact_permits(staging: DataFrame, keys: dict[str, DataFrame], match: str = "r
         else:
             lowest = _lowest_id_per_key(keys[dim.table], dim)
             rows = lookup_ids(rows, lowest, dim.join_keys, dim.id_col, null_safe=False)
-    return rows.select(
-        "permit_number", "location_id", "zoning_id", "dwelling_unit_id", "permit_type_id",
-        *[F.col(m).cast("int").alias(m) for m in MEASURES])
+    return conform_types(rows.select(
+        "permit_number", "location_id", "zoning_id", "dwelling_unit_id", "permit_type_id", *MEASURES),
+        {m: COLUMN_TYPES[m] for m in MEASURES}, lenient=True)
 
 
 def _lowest_id_per_key(keyed: DataFrame, dim: Dimension) -> DataFrame:
@@ -282,15 +293,15 @@ def warehouse_key_problems(dims: dict[str, DataFrame], dates: DataFrame,
     return _union_all(checks)
 
 
-def build_permit_warehouse(wh: Warehouse, raw: DataFrame) -> DataFrame:
-    """Build, check and publish the seven warehouse tables; report row counts.
-
-    Every table of this run is first written to its own version folder, the
-    independent ones as concurrent Spark jobs.  The primary, unique and foreign
-    keys are checked on those written tables, and only when all hold are the
-    catalog entries pointed at the new versions.  A failed check publishes
-    nothing and raises :class:`KeyViolation`; a stopped run leaves the previous
-    warehouse in place, and a rerun rebuilds the same tables.
+def load_warehouse(wh: Warehouse, staged: DataFrame, keys_of: Callable[[DataFrame, Dimension], DataFrame],
+                   after: int | None = None) -> dict[str, DataFrame]:
+    """Write, check and publish the seven tables and the dimensions' key tables.
+
+    Every table is first written to its own version folder, the independent ones as
+    concurrent Spark jobs.  The primary, unique and foreign keys are checked on those
+    written tables, and only when all hold does one commit publish them together.  A
+    failed check publishes nothing and raises :class:`KeyViolation`; a stopped run
+    leaves the previous warehouse in place.
     """
     spark = wh.spark
     written: dict[str, str] = {}
@@ -302,9 +313,9 @@ def build_permit_warehouse(wh: Warehouse, raw: DataFrame) -> DataFrame:
         written.update(paths)
         return {n: spark.read.parquet(p) for n, p in paths.items()}
 
-    staging = stage_all({"permit_staging": clean_permits(raw)})["permit_staging"]
-    keyed = stage_all({d.table + "_keys": dimension_keys(staging, d) for d in DIMENSIONS})
-    keys = {d.table: keyed[d.table + "_keys"] for d in DIMENSIONS}
+    staging = stage_all({"permit_staging": staged})["permit_staging"]
+    keyed = stage_all({key_table(d): keys_of(staging, d) for d in DIMENSIONS})
+    keys = {d.table: keyed[key_table(d)] for d in DIMENSIONS}
     tables = stage_all({**{d.table: narrow_dimension(keys[d.table], d) for d in DIMENSIONS},
                         "permit_dates": permit_dates(staging),
                         "fact_permits": fact_permits(staging, keys)})
@@ -315,14 +326,62 @@ def build_permit_warehouse(wh: Warehouse, raw: DataFrame) -> DataFrame:
     if problems:
         raise KeyViolation("; ".join(f"{r['table_name']}: {r['problem']}" for r in problems))
 
+    wh.commit(written, after)
+    # For SQL users; the catalog moves one table at a time.
     for name in TABLE_ORDER:
         wh.point(name, written[name])
-    counts = _union_all([
-        spark.read.parquet(written[name]).agg(F.count(F.lit(1)).alias("row_count"))
-        .select(F.lit(name).alias("table_name"), "row_count") for name in TABLE_ORDER])
+    return {"permit_staging": staging, **keyed, **tables}
+
+
+def key_table(dim: Dimension) -> str:
+    """The table of a dimension's ids and attributes as staged, before they are narrowed."""
+    return dim.table + "_keys"
+
+
+def build_permit_warehouse(wh: Warehouse, raw: DataFrame) -> DataFrame:
+    """Build and publish the seven warehouse tables from a raw export; report row counts.
+
+    A rerun replaces them by the same tables.
+    """
+    tables = load_warehouse(wh, clean_permits(raw), dimension_keys)
+    counts = _union_all([tables[name].agg(F.count(F.lit(1)).alias("row_count"))
+                         .select(F.lit(name).alias("table_name"), "row_count") for name in TABLE_ORDER])
     rows = {r["table_name"]: r["row_count"] for r in counts.collect()}
-    return spark.createDataFrame([(n, rows[n]) for n in TABLE_ORDER],
-                                 "table_name string, row_count bigint")
+    return wh.spark.createDataFrame([(n, rows[n]) for n in TABLE_ORDER],
+                                    "table_name string, row_count bigint")
+
+
+def extended_keys(staging: DataFrame, known: DataFrame, dim: Dimension) -> DataFrame:
+    """``known`` tuples with their ids, then the staged ones it lacks, numbered on from the largest id."""
+    fresh = insert_ignore(known, distinct_rows(staging, dim.attributes), dim.attributes)
+    top = known.agg(F.coalesce(F.max(dim.id_col), F.lit(0))).first()[0]
+    numbered = assign_dense_ids(fresh, dim.id_col, dim.attributes, dim.attributes)
+    return known.unionByName(numbered.withColumn(dim.id_col, (F.col(dim.id_col) + top).cast("int")))
+
+
+def refresh_permit_warehouse(wh: Warehouse, staged: DataFrame) -> DataFrame:
+    """Bring a published warehouse to a newer staging; report rows before, added and after.
+
+    Staging, dates and facts are renewed.  Dimensions keep every row and id, whether
+    permits still use them or not, and grow by the tuples they lack, so ids that were
+    handed out stay valid.  Applying the same staging again changes nothing.  A row
+    counts as added if its permit number or id was not there before.
+    """
+    number, _ = wh.committed()
+    before = wh.snapshot()
+    after = load_warehouse(wh, staged, lambda staging, dim: extended_keys(staging, before[key_table(dim)], dim), number)
+    ids = {d.table: d.id_col for d in DIMENSIONS}
+    count = lambda df, part, name: df.agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("table_name"), F.lit(part).alias("part"), "n")
+    parts = []
+    for name in TABLE_ORDER:
+        key = ids.get(name, "permit_number")
+        old, new = before[name].select(key), after[name].select(key)
+        parts += [count(old, "before", name), count(insert_ignore(old, new, [key]), "added", name), count(new, "after", name)]
+    found = {(r["table_name"], r["part"]): r["n"] for r in _union_all(parts).collect()}
+    return wh.spark.createDataFrame([(n, *[found[n, part] for part in ("before", "added", "after")]) for n in TABLE_ORDER], REFRESH_SCHEMA)
+
+
+REFRESH_SCHEMA = "table_name string, rows_before bigint, rows_added bigint, rows_after bigint"
 
 
 def empty_like(spark: SparkSession, schema: T.StructType | str) -> DataFrame:
@@ -352,10 +411,25 @@ def run_build_permit_warehouse(spark: SparkSession, folder: str,
         counts = build_permit_warehouse(wh, read_table(spark, folder, RAW_TABLE))
     except KeyViolation:
         return empty_like(spark, "table_name string, row_count bigint")
-    mark_complete(wh)
     return counts
 
 
+def run_refresh_permit_warehouse(spark: SparkSession, folder: str, warehouse_dir: str | None = None,
+                                 namespace: str = "permit_warehouse_refreshed") -> DataFrame:
+    """Apply the later export of ``folder`` to the warehouse built from the first one.
+
+    The refreshed warehouse has a namespace of its own, which starts as the built one
+    without copying any table.  If a key is broken before or after, no rows are returned.
+    """
+    wh = warehouse_of(spark, folder, warehouse_dir, namespace)
+    staged = merge_permit_exports(read_table(spark, folder, RAW_TABLE), read_table(spark, folder, UPDATES_TABLE))
+    try:
+        wh.commit(built_warehouse(spark, folder, warehouse_dir).committed()[1])
+        return refresh_permit_warehouse(wh, staged)
+    except KeyViolation:
+        return empty_like(spark, REFRESH_SCHEMA)
+
+
 def run_dimension(spark: SparkSession, folder: str, dim: Dimension,
                   warehouse_dir: str | None = None,
                   namespace: str = "permit_tables") -> DataFrame:
@@ -400,26 +474,24 @@ def run_permit_dates(spark: SparkSession, folder: str, warehouse_dir: str | None
     return wh.publish(permit_dates(_staged(spark, folder, wh)), "permit_dates")
 
 
-COMPLETE_TABLE = "build_complete"
-
-
-def mark_complete(wh: Warehouse) -> None:
-    """Publish, last of all, the table that says the build has every table."""
-    wh.publish(wh.spark.range(1), COMPLETE_TABLE)
-
-
-def warehouse_tables(spark: SparkSession, folder: str, warehouse_dir: str | None = None,
-                     namespace: str = "permit_warehouse") -> dict[str, DataFrame]:
-    """The warehouse built from ``folder`` as it is now, building it if needed.
+def built_warehouse(spark: SparkSession, folder: str, warehouse_dir: str | None = None,
+                    namespace: str = "permit_warehouse") -> Warehouse:
+    """The warehouse of ``folder`` as it is now, built if needed.
 
     Every state of a raw export has a namespace of its own, so tables of different
     builds never mix, and a build that stops midway leaves earlier ones whole.
     """
     wh = warehouse_of(spark, folder, warehouse_dir, namespace)
-    if not all(wh.exists(n) for n in (*TABLE_ORDER, COMPLETE_TABLE)):
+    if not wh.committed()[0]:
         build_permit_warehouse(wh, read_table(spark, folder, RAW_TABLE))
-        mark_complete(wh)
-    return {name: wh.read(name) for name in TABLE_ORDER}
+    return wh
+
+
+def warehouse_tables(spark: SparkSession, folder: str, warehouse_dir: str | None = None,
+                     namespace: str = "permit_warehouse") -> dict[str, DataFrame]:
+    """The seven tables of :func:`built_warehouse`, all of one load."""
+    tables = built_warehouse(spark, folder, warehouse_dir, namespace).snapshot()
+    return {name: tables[name] for name in TABLE_ORDER}
 
 
 def warehouse_frames(raw: DataFrame) -> dict[str, DataFrame]:
@@ -487,6 +559,11 @@ def run_fact_join_fanout(spark: SparkSession, folder: str, warehouse_dir: str |
     return fact_join_fanout(staging, dims)
 
 
+def run_conform_permit_types(spark: SparkSession, folder: str) -> DataFrame:
+    """Staged permits fitted to the warehouse's column types."""
+    return conform_permit_types(clean_permits(read_table(spark, folder, RAW_TABLE)))
+
+
 def run_type_conformance_violations(spark: SparkSession, folder: str) -> DataFrame:
     """Staged text values longer than their warehouse columns allow."""
     return type_conformance_violations(clean_permits(read_table(spark, folder, RAW_TABLE)))
