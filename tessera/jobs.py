@@ -16,7 +16,7 @@ from tessera.plans import (
     fraud, handoff, permit_profiles, permit_reports, permits, prices, warehouse,
 )
 from tessera.session import build_session
-from tessera.streaming import permit_stream
+from tessera.streaming import fraud_stream, permit_stream
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -24,6 +24,7 @@ JOBS: dict[str, Job] = {
     # permit staging
     "clean_permits": permits.run_clean_permits,
     "merge_permit_exports": permits.run_merge_permit_exports,
+    "permit_export_changes": permits.run_permit_export_changes,
     "incremental_permit_load": permits.run_incremental_permit_load,
     "latest_permit_records": permits.run_latest_permit_records,
     "unparsed_permit_dates": permits.run_unparsed_permit_dates,
@@ -60,14 +61,18 @@ JOBS: dict[str, Job] = {
     "demolitions_by_zoning": permit_reports.run_demolitions_by_zoning,
     "monthly_permit_counts": permit_reports.run_monthly_permit_counts,
     "units_by_neighborhood_and_year": permit_reports.run_units_by_neighborhood_and_year,
+    "permit_processing_times": permit_reports.run_permit_processing_times,
+    "demolition_growth_correlation": permit_reports.run_demolition_growth_correlation,
     # prices
     "prices_long": prices.run_prices_long,
     "region_year_price_totals": prices.run_region_year_price_totals,
     "top_priced_regions_by_year": prices.run_top_priced_regions_by_year,
     "price_null_counts": prices.run_price_null_counts,
+    "region_price_growth": prices.run_region_price_growth,
     "export_long_prices_workbook": handoff.run_export_long_prices_workbook,
     # fraud
     "ingest_transactions": fraud.run_ingest_transactions,
+    "ingest_transactions_csv": fraud.run_ingest_transactions_csv,
     "preview_transactions": fraud.run_preview_transactions,
     "profile_transactions": fraud.run_profile_transactions,
     "transaction_null_counts": fraud.run_transaction_null_counts,
@@ -85,6 +90,7 @@ JOBS: dict[str, Job] = {
     "boosted_trees": fraud.run_boosted_trees,
     "compare_classifiers": fraud.run_compare_classifiers,
     "logistic_coefficients": fraud.run_logistic_coefficients,
+    "stream_fraud_scores": fraud_stream.run_stream_fraud_scores,
 }
 
 

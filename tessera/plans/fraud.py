@@ -9,10 +9,14 @@ mean, scaling uses training statistics only.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
 
+from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -27,7 +31,7 @@ from tessera.operators.ml.prepare import (
 )
 from tessera.operators.ml.split import stratified_split
 from tessera.operators.profiling import null_counts, preview, profile_columns
-from tessera.sources.tables import csv_header, read_csv, read_table, source_version, table_path
+from tessera.sources.tables import csv_header, read_csv, read_csv_lines, read_table, source_version, table_path
 from tessera.sources.warehouse import Warehouse
 
 TRANSACTIONS = "card_transactions"
@@ -43,33 +47,36 @@ MODEL_NAMES = ("logistic_regression", "decision_tree", "random_forest", "boosted
 
 # -- ingest ----------------------------------------------------------------
 
-def enforce_schema(df: DataFrame) -> DataFrame:
-    """The declared columns and types; NaN in any double becomes NULL."""
+def enforce_schema(df: DataFrame, extra: Sequence[Column] = ()) -> DataFrame:
+    """The declared columns and types, and any ``extra`` ones; NaN in any double becomes NULL."""
     out = []
     for f in TRANSACTION_SCHEMA.fields:
         c = F.col(f.name).cast(f.dataType)
         out.append((nan_to_null(c) if isinstance(f.dataType, T.DoubleType) else c).alias(f.name))
-    return df.select(*out)
+    return df.select(*out, *extra)
 
 
-def ingest_transactions(df: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split typed rows into valid rows and quarantined rows with a reason.
+def ingest_transactions(df: DataFrame, keep: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
+    """Split transactions into valid rows and quarantined rows with a reason.
 
-    A row is bad when its id is NULL or repeated, or its label is not 0 or 1.
-    Repeated ids are found by an aggregation (partial counts before the
-    shuffle) joined back on the id.
+    A row is bad when its id is NULL or repeated, or its label is not 0 or 1, or when
+    the column ``problem``, if there is one, already says why.  Quarantined rows also
+    have the columns ``keep``.  Repeated ids are found by an aggregation (partial
+    counts before the shuffle) joined back on the id.
     """
-    typed = enforce_schema(df)
+    known = F.col("problem") if "problem" in df.columns else F.lit(None).cast("string")
+    typed = enforce_schema(df, [F.col(c) for c in keep] + [known.alias("_known")])
     repeated = (typed.where(F.col(ID).isNotNull()).groupBy(ID)
                 .agg(F.count(F.lit(1)).alias("_copies")).where(F.col("_copies") > 1))
     marked = typed.join(repeated, ID, "left")
-    reason = (F.when(F.col(ID).isNull(), "id is NULL")
+    reason = (F.when(F.col("_known").isNotNull(), F.col("_known"))
+              .when(F.col(ID).isNull(), "id is NULL")
               .when(F.col("_copies").isNotNull(), "id occurs more than once")
               .when(~F.coalesce(F.col(LABEL).isin(0, 1), F.lit(False)), "Class is not 0 or 1"))
     marked = marked.withColumn("reason", reason)
     cols = [f.name for f in TRANSACTION_SCHEMA.fields]
     valid = marked.where(F.col("reason").isNull()).select(*cols)
-    bad = marked.where(F.col("reason").isNotNull()).select(*cols, "reason")
+    bad = marked.where(F.col("reason").isNotNull()).select(*cols, *keep, "reason")
     return valid, bad
 
 
@@ -150,19 +157,56 @@ def fit_predict(split: DataFrame, model: str) -> DataFrame:
     return scored.select(ID, LABEL, F.col("prediction").cast("int").alias("prediction"))
 
 
+@dataclass(frozen=True)
+class FraudModel:
+    """The fitted logistic model with the training means and deviations it needs."""
+
+    scaler: Scaler
+    fitted: LogisticRegressionModel
+
+    @classmethod
+    def fit(cls, split: DataFrame) -> FraudModel:
+        """Fit on the training rows of a split, missing features filled with their means."""
+        train = split.where(F.col("split") == "train")
+        scaler = Scaler.fit(train, FEATURES)
+        weights = _collect_weights(balanced_class_weights(train, LABEL), LABEL, "weight")
+        frame = training_frame(train, scaler, True, weights)
+        return cls(scaler, models.logistic_regression(frame.count()).fit(frame))
+
+    def save(self, path: str) -> None:
+        """Write the model and its scaling below ``path``."""
+        rows = [(c, self.scaler.means[c], self.scaler.stds[c]) for c in FEATURES]
+        self.fitted.save(f"{path}/model")
+        SparkSession.active().createDataFrame(rows, "feature string, mean double, std double").write.parquet(f"{path}/scaling")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> FraudModel:
+        """Read a saved model."""
+        rows = {r.feature: r for r in spark.read.parquet(f"{path}/scaling").collect()}
+        scaler = Scaler({c: rows[c].mean for c in FEATURES}, {c: rows[c].std for c in FEATURES})
+        return cls(scaler, LogisticRegressionModel.load(f"{path}/model"))
+
+    def score(self, transactions: DataFrame) -> DataFrame:
+        """``id``, the probability of fraud and whether it is at least a half, from the features alone."""
+        filled = enforce_features(transactions).select(ID, *[self.scaler.filled(c, True).alias(c) for c in FEATURES])
+        scored = self.fitted.transform(VectorAssembler(inputCols=FEATURES, outputCol="features").transform(filled))
+        chance = F.get(vector_to_array("probability"), F.lit(1))
+        return scored.select(ID, chance.alias("fraud_probability"), (chance >= 0.5).cast("int").alias("prediction"))
+
+
+def enforce_features(df: DataFrame) -> DataFrame:
+    """``id`` and the features with their declared types; NaN becomes NULL."""
+    return df.select(F.col(ID).cast("bigint").alias(ID), *[nan_to_null(F.col(c).cast("double")).alias(c) for c in FEATURES])
+
+
 def logistic_coefficients(split: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Coefficients of the balanced logistic model, and the scaling statistics."""
-    spark = split.sparkSession
-    train = split.where(F.col("split") == "train")
-    scaler = Scaler.fit(train, FEATURES)
-    weights = _collect_weights(balanced_class_weights(train, LABEL), LABEL, "weight")
-    frame = training_frame(split, scaler, True, weights).where(F.col("split") == "train")
-    fitted = models.logistic_regression(frame.count()).fit(frame)
-    rows = [("intercept", 0, float(fitted.intercept))]
-    rows += [(c, i + 1, float(w)) for i, (c, w) in enumerate(zip(FEATURES, fitted.coefficients))]
+    spark, model = split.sparkSession, FraudModel.fit(split)
+    rows = [("intercept", 0, float(model.fitted.intercept))]
+    rows += [(c, i + 1, float(w)) for i, (c, w) in enumerate(zip(FEATURES, model.fitted.coefficients))]
     coefficients = spark.createDataFrame(rows, "feature string, position int, coefficient double")
     stats = spark.createDataFrame(
-        [(c, scaler.means[c], scaler.stds[c]) for c in FEATURES],
+        [(c, model.scaler.means[c], model.scaler.stds[c]) for c in FEATURES],
         "feature string, mean double, std double")
     return coefficients, stats
 
@@ -222,12 +266,31 @@ def written_split(spark: SparkSession, folder: str, wh: Warehouse | None = None)
 def run_ingest_transactions(spark: SparkSession, folder: str, warehouse_dir: str | None = None,
                             namespace: str = "fraud") -> DataFrame:
     """Write the typed table and the quarantine of bad rows; return valid rows."""
+    if is_csv(folder):
+        return run_ingest_transactions_csv(spark, folder, warehouse_dir, namespace)
     wh = fraud_warehouse(spark, warehouse_dir, namespace)
     valid, bad = ingest_transactions(raw_transactions(spark, folder))
     wh.publish(bad, "transactions_quarantine")
     return wh.publish(valid, "transactions_typed")
 
 
+def run_ingest_transactions_csv(spark: SparkSession, source: str, warehouse_dir: str | None = None,
+                                namespace: str = "fraud_csv") -> DataFrame:
+    """Load a folder of CSV files; each data line is either returned typed or quarantined.
+
+    ``transactions_quarantine`` holds the bad lines with their text and the reason.  The
+    typed table is written as ``card_transactions.parquet``, so the folder it lies in
+    can be given to every fraud job.
+    """
+    wh = fraud_warehouse(spark, warehouse_dir, namespace)
+    valid, bad = ingest_transactions(read_csv_lines(spark, source, TRANSACTION_SCHEMA), ("line",))
+    wh.publish(bad.select("line", "reason"), "transactions_quarantine")
+    path = table_path(wh.version_path("transactions_typed"), TRANSACTIONS)
+    valid.write.parquet(path)
+    wh.point("transactions_typed", path)
+    return wh.read("transactions_typed")
+
+
 def run_preview_transactions(spark: SparkSession, folder: str) -> DataFrame:
     """First and last five transactions in file (id) order."""
     return preview(raw_transactions(spark, folder), ID, 5)

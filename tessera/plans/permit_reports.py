@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.dates import in_years
 from tessera.functions.text import equals_ci, fold
+from tessera.operators.profiling import group_medians
 from tessera.operators.ranking import top_k_per_group
 from tessera.plans.permits import RAW_TABLE, clean_permits
 from tessera.plans.warehouse import KeyViolation, warehouse_frames, warehouse_tables
@@ -130,6 +131,36 @@ def monthly_permit_counts(staging: DataFrame, year: int = 2022) -> DataFrame:
         "Year-Month")
 
 
+def permit_processing_times(staging: DataFrame) -> DataFrame:
+    """Median calendar days from application to issue and on to completion, per permit type and issue year."""
+    days = staging.select(
+        "type_of_permit", F.year("permit_issued_date").cast("int").alias("issue_year"),
+        F.date_diff(F.to_date("permit_issued_date"), F.to_date("application_date")).alias("median_days_to_issue"),
+        F.date_diff(F.to_date("permit_final_date"), F.to_date("permit_issued_date")).alias("median_days_to_final"))
+    medians = group_medians(days, ["type_of_permit", "issue_year"], ["median_days_to_issue", "median_days_to_final"])
+    return medians.select("type_of_permit", "issue_year", F.col("rows").alias("permits"), "median_days_to_issue", "median_days_to_final")
+
+
+def demolition_growth_correlation(tables: Tables) -> DataFrame:
+    """Per zoning classification, how demolished and new units correlate over its neighborhoods.
+
+    Units are first totalled per classification and neighborhood, so each neighborhood
+    counts once.  The correlation is NULL with fewer than two neighborhoods that have
+    both totals, or where either total is the same in all of them.
+    """
+    totals = _grouped(_star(tables, "zoning_dim", "location_dim"), ["zoning_classification", "neighborhood"],
+                      [F.sum("demolished_units_permitted").alias("gone"), F.sum("new_units_permitted").alias("new")])
+    both = F.col("gone").isNotNull() & F.col("new").isNotNull()
+    gone, new = F.when(both, F.col("gone")), F.when(both, F.col("new"))
+    varied = (F.min(gone) < F.max(gone)) & (F.min(new) < F.max(new))
+    # Deviations of 0 give NULL, where corr() would fail on the division.
+    correlation = F.try_divide(F.covar_pop(gone, new), F.stddev_pop(gone) * F.stddev_pop(new))
+    found = totals.groupBy("_g_zoning_classification").agg(
+        F.min("zoning_classification").alias("zoning_classification"), F.count_if(both).alias("neighborhoods"),
+        F.when(varied, F.least(F.greatest(correlation, F.lit(-1.0)), F.lit(1.0))).alias("correlation"))
+    return found.select("zoning_classification", "neighborhoods", "correlation")
+
+
 # -- jobs ------------------------------------------------------------------
 
 def _tables(spark: SparkSession, folder: str) -> Tables:
@@ -178,3 +209,13 @@ def run_units_by_neighborhood_and_year(spark: SparkSession, folder: str) -> Data
 def run_monthly_permit_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Permits issued per month of 2022 from freshly cleaned staging."""
     return monthly_permit_counts(clean_permits(read_table(spark, folder, RAW_TABLE)))
+
+
+def run_permit_processing_times(spark: SparkSession, folder: str) -> DataFrame:
+    """Median processing times from freshly cleaned staging."""
+    return permit_processing_times(clean_permits(read_table(spark, folder, RAW_TABLE)))
+
+
+def run_demolition_growth_correlation(spark: SparkSession, folder: str) -> DataFrame:
+    """Correlation of demolished and new units per zoning classification, from the warehouse."""
+    return demolition_growth_correlation(_tables(spark, folder))

@@ -158,6 +158,23 @@ def incremental_permit_load(existing: DataFrame, incoming: DataFrame) -> DataFra
     return insert_ignore(existing, incoming, ["permit_number"])
 
 
+def permit_export_changes(base: DataFrame, later: DataFrame) -> DataFrame:
+    """Permits a later export adds to staging or revises, with the columns that differ.
+
+    Only permits named in the later export can change, so both stagings are built for
+    those alone.  NULL equals NULL and NaN equals NaN; text compares exactly.
+    """
+    named = later.select(F.col("Permit_Number").alias("_named")).distinct()
+    touched = base.join(named, F.col("Permit_Number").eqNullSafe(F.col("_named")), "left_semi")
+    before = clean_permits(touched).select(F.lit(True).alias("_staged"), *[F.col(c).alias(f"_{c}") for c in STAGING_COLUMNS])
+    both = merge_permit_exports(touched, later).join(before, F.col("permit_number").eqNullSafe(F.col("_permit_number")), "left")
+    differs = F.array_compact(F.array(*[F.when(~F.col(c).eqNullSafe(F.col(f"_{c}")), F.lit(c)) for c in STAGING_COLUMNS]))
+    added = F.col("_staged").isNull()
+    changed = both.select("permit_number", F.when(added, "added").otherwise("revised").alias("change"),
+                          F.when(~added, differs).alias("changed_columns"))
+    return changed.where((F.col("change") == "added") | (F.size("changed_columns") > 0))
+
+
 def latest_permit_records(raw: DataFrame) -> DataFrame:
     """Each permit's last raw record over all years, 60 raw columns unchanged."""
     return dedupe_keep_last(raw, ["Permit_Number"], RAW_ORDER_COLUMN)
@@ -224,6 +241,11 @@ def run_incremental_permit_load(spark: SparkSession, folder: str,
     return wh.append(incremental_permit_load(staged, incoming), "permit_staging")
 
 
+def run_permit_export_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """What the later export changes in the staging of the first one."""
+    return permit_export_changes(read_table(spark, folder, RAW_TABLE), read_table(spark, folder, UPDATES_TABLE))
+
+
 def run_latest_permit_records(spark: SparkSession, folder: str) -> DataFrame:
     """Each permit's last raw record over all years, raw columns unchanged."""
     return latest_permit_records(read_table(spark, folder, RAW_TABLE))

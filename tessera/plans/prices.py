@@ -32,6 +32,33 @@ def prices_long(wide: DataFrame, region: str = "Region") -> DataFrame:
         F.year(date).cast("int").alias("Year"))
 
 
+def month_columns(wide: DataFrame, region: str = "Region") -> dict[tuple[int, int], str]:
+    """The month columns of the wide table by (year, month); other columns are left out."""
+    headers = [c for c in wide.columns if c != region]
+    if not headers:
+        return {}
+    dates = wide.sparkSession.range(1).select(*[parse_timestamp(F.lit(c), MONTH_HEADER_FORMATS).alias(f"m{i}") for i, c in enumerate(headers)]).first()
+    return {(date.year, date.month): c for c, date in zip(headers, dates) if date is not None}
+
+
+def region_price_growth(wide: DataFrame, region: str = "Region") -> DataFrame:
+    """Each region's monthly price beside that of the same month a year earlier, and the growth.
+
+    Months are matched by calendar distance, so a gap stays a gap.  A month without a
+    price in either year is absent, and growth from a price of 0 is NULL.  Both months
+    stand in one row of the wide table, so only removing its repeated rows shuffles.
+    """
+    months = month_columns(wide, region)
+    price = lambda c: nan_to_null(F.col(f"`{c}`").cast("double"))
+    once = wide.groupBy(F.col(region).alias("Region")).agg(*[F.max(price(c)).alias(c) for c in months.values()])
+    pairs = [F.struct(F.lit(f"{year:04d}-{month:02d}-01 00:00:00").cast("timestamp_ntz").alias("Date"), F.col(f"`{c}`").alias("price"),
+                      F.col(f"`{months[year - 1, month]}`").alias("price_year_before"))
+             for (year, month), c in months.items() if (year - 1, month) in months]
+    kind = "array<struct<Date:timestamp_ntz,price:double,price_year_before:double>>"
+    both = once.select("Region", F.inline(F.array(*pairs).cast(kind))).where("price IS NOT NULL AND price_year_before IS NOT NULL")
+    return both.withColumn("growth", F.try_divide("price", "price_year_before") - 1)
+
+
 def region_year_price_totals(long: DataFrame) -> DataFrame:
     """Per (Region, Year): sum and count of present prices, and all month rows."""
     price = F.col(f"`{PRICE}`")
@@ -72,3 +99,8 @@ def run_top_priced_regions_by_year(spark: SparkSession, folder: str) -> DataFram
 def run_price_null_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Missing cells per column of the wide median-price table."""
     return null_counts(read_table(spark, folder, PRICES_TABLE))
+
+
+def run_region_price_growth(spark: SparkSession, folder: str) -> DataFrame:
+    """Year-over-year growth of each region's monthly median sale price."""
+    return region_price_growth(read_table(spark, folder, PRICES_TABLE))

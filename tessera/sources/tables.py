@@ -50,6 +50,35 @@ def read_csv(spark: SparkSession, path: str,
     return reader.csv(path)
 
 
+def read_csv_lines(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Typed columns of delimited text, and for every data line its ``line`` and ``problem``.
+
+    No line is lost or shifted: one with another number of fields than the header, or
+    with a field that is not of its declared type, keeps its text and says what is
+    wrong; ``problem`` is NULL otherwise.  An empty field is NULL.  Every file starts
+    with the same header; columns are matched by name, and undeclared ones are ignored.
+    """
+    header = csv_header(spark, path)
+    missing = [f.name for f in schema.fields if f.name not in header]
+    if missing:
+        raise ValueError(f"{path} has no columns {missing}")
+    names = [f"_c{i}" for i in range(len(header))]
+    fields = ", ".join(f"{n} string" for n in names)
+    options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_misfit", "escape": '"'}
+    parsed = spark.read.text(path).select(F.col("value").alias("line"), F.from_csv("value", f"{fields}, _misfit string", options).alias("_f"))
+    is_header = F.lit(True)
+    for n, c in zip(names, header):
+        is_header = is_header & F.col(f"_f.{n}").eqNullSafe(F.lit(c))
+    lines = parsed.where(~is_header)
+    text = {f.name: F.nullif(F.trim(F.col(f"_f._c{header.index(f.name)}")), F.lit("")) for f in schema.fields}
+    typed = {f.name: text[f.name].try_cast(f.dataType) for f in schema.fields}
+    misfit = F.col("_f").isNull() | F.col("_f._misfit").isNotNull() | (F.col("line") == "")
+    problem = F.when(misfit, f"not {len(header)} fields")
+    for f in schema.fields:
+        problem = problem.when(text[f.name].isNotNull() & typed[f.name].isNull(), f"{f.name} is not of type {f.dataType.simpleString()}")
+    return lines.select(*[c.alias(name) for name, c in typed.items()], "line", problem.alias("problem"))
+
+
 def source_version(spark: SparkSession, path: str) -> str:
     """A name for the present state of a raw table: its files' paths, sizes and times.
 

@@ -90,6 +90,11 @@ class Warehouse:
         target = hadoop.Path(path)
         return target.getFileSystem(conf), target, hadoop.FileContext.getFileContext(target.toUri(), conf)
 
+    def path_exists(self, path: str) -> bool:
+        """Whether there is a file or folder at ``path``."""
+        files, target, _ = self._files(path)
+        return files.exists(target)
+
     def _newest_commit(self) -> int:
         files, folder, _ = self._files(f"{self.folder}/_commits")
         if not files.exists(folder):

@@ -8,7 +8,8 @@ depend on batch boundaries, and replaying a batch after a stop replaces its own
 changes and no others.
 
 Changes and stream progress lie side by side below the warehouse folder, so a new
-session resumes where the last one stopped, with or without a lasting catalog.
+session resumes where the last one stopped, with or without a lasting catalog.  If a
+source file was replaced, the stream starts over.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from tessera.operators.cleaning import dedupe_keep_last
 from tessera.plans.permits import ORDER_COLUMN, RAW_TABLE, STAGING_COLUMNS, issued_permits
 from tessera.sources.tables import table_path
 from tessera.sources.warehouse import Warehouse
+from tessera.streaming.progress import stream_folder
 
 
 def latest_changes(raw: DataFrame) -> DataFrame:
@@ -36,12 +38,12 @@ def stream_permit_staging(spark: SparkSession, source_folder: str, wh: Warehouse
 
     The raw export is one file, or a folder of part files, of the usual name, or
     whatever ``source_glob`` matches below ``source_folder``.  Later runs process
-    only files not seen before.
+    only files not seen before, unless one of those has changed.
     """
-    state = f"{wh.folder}/{table}"
     # Written as a pattern, the path may name a single file as well as a folder.
     source_path = f"{source_folder.rstrip('/')}/{source_glob or '{' + RAW_TABLE + '.parquet}'}"
     sample = spark.read.parquet(source_path)
+    state = stream_folder(wh, table, source_path)
 
     def add_changes(batch: DataFrame, epoch: int) -> None:
         latest_changes(batch).write.mode("overwrite").parquet(f"{state}/changes/batch={epoch}")

@@ -72,6 +72,18 @@ def test_stream_reads_a_folder_of_part_files_and_adds_only_new_rows(spark, scrat
     out = stream_permit_staging(spark, source, Warehouse(spark, "stream_parts", f"{scratch_dir}/wh"))
     expected = clean_permits(raw)
     assert out.exceptAll(expected).count() == 0 and expected.exceptAll(out).count() == 0
-    changes = spark.read.parquet(f"{wh.folder}/permit_staging/changes")
+    changes = spark.read.parquet(f"{wh.folder}/permit_staging/run_0/changes")
     later = raw.where(F.col("OBJECTID") > 2000)
     assert changes.where("batch = 1").count() == clean_permits(later).count()
+
+
+def test_a_replaced_file_starts_the_stream_over(spark, scratch_dir):
+    raw = read_table(spark, folder("sf0.001"), "building_permits")
+    source = f"{scratch_dir}/stream_replaced"
+    wh = Warehouse(spark, "stream_replaced", f"{scratch_dir}/wh")
+    half = raw.where("OBJECTID % 2 = 0")
+    half.write.parquet(f"{source}/building_permits.parquet")
+    assert stream_permit_staging(spark, source, wh).count() == clean_permits(half).count()
+    raw.coalesce(1).write.mode("overwrite").parquet(f"{source}/building_permits.parquet")
+    out = stream_permit_staging(spark, source, wh)
+    assert out.exceptAll(clean_permits(raw)).count() == 0 and out.count() == clean_permits(raw).count()
