@@ -24,6 +24,8 @@ from tessera.tasks import ship_by_value
 BITS = 20
 RATE, SMOOTH, L1, L2 = 3.0, 1.0, 3.0, 1.0
 ROUNDS, SHARD_ROWS, MOST_LABELS = 3, 10_000, 500_000
+#: Bytes of text whose features are held at once.
+SLICE = 1 << 21
 #: Pairs of neighbouring words, and of words with one other between them.
 GAPS = (1, 2)
 #: ASCII marks separate words as blanks do.
@@ -104,7 +106,7 @@ def fit(examples: DataFrame, shards: int, rounds: int = ROUNDS) -> np.ndarray:
         def changes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             current, model, total = None, FollowTheLeader(shared), np.zeros(shared.shape)
             for whole in batches:
-                for batch in words.slices(whole, "text"):
+                for batch in words.slices(whole, "text", SLICE):
                     shard, y = batch.column("shard").to_numpy(), batch.column("y").to_numpy()
                     cuts = [0, *(np.flatnonzero(np.diff(shard)) + 1).tolist(), len(shard)]
                     for a, b in zip(cuts, cuts[1:]):
@@ -160,7 +162,7 @@ def score_toxicity(documents: DataFrame, labels: DataFrame, learn_from: Column,
         table = np.zeros(1 << BITS)
         table[at] = kept
         for whole in batches:
-            for batch in words.slices(whole, "text"):
+            for batch in words.slices(whole, "text", SLICE):
                 score = score_column(table, batch.column("text"))
                 yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(score), pa.array((score >= 0.5).astype(np.int32))],
                                                  ["id", "score", "predicted"])
