@@ -31,6 +31,7 @@ JOBS: dict[str, Job] = {
     "unit_mismatch_report": permits.run_unit_mismatch_report,
     "permit_number_uniqueness": permits.run_permit_number_uniqueness,
     "stream_permit_staging": permit_stream.run_stream_permit_staging,
+    "compact_permit_staging": permit_stream.run_compact_permit_staging,
     "export_permit_workbooks": handoff.run_export_permit_workbooks,
     # permit profiles
     "profile_permit_columns": permit_profiles.run_profile_permit_columns,

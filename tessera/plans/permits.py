@@ -125,22 +125,28 @@ def clean_permits(raw: DataFrame, order_by: tuple[str, ...] = (ORDER_COLUMN,)) -
 EXPORT_POSITION = "export_position"
 
 
-def permit_sequence(base: DataFrame, later: DataFrame) -> DataFrame:
-    """The base export followed by a later one, as one ordered sequence.
+def without_copies(base: DataFrame, later: DataFrame) -> DataFrame:
+    """Records of ``later`` that do not equal a record of ``base`` in every column.
 
-    File order inside each export is record-id order, and every record of the
-    later export comes after every record of the base: the order key is
-    (``export_position``, ``OBJECTID``).  A later record that equals a base record
-    in every column is left out, so that a copy never counts as newer than a
-    revision between the two; one that differs in any column is a revision and stays.
+    A copy left in would count as newer than a revision between the two; a record that
+    differs in any column is a revision and stays.
     """
     # A NULL does not change a hash, so where the NULLs are is hashed as well.
     content = F.xxhash64(*[F.col(f"`{c}`") for c in base.columns], *[F.col(f"`{c}`").isNull() for c in base.columns])
     seen = base.select(RAW_ORDER_COLUMN, content.alias("_content"))
-    copies_removed = later.withColumn("_content", content).join(
+    return later.withColumn("_content", content).join(
         seen, [RAW_ORDER_COLUMN, "_content"], "left_anti").drop("_content").select(*later.columns)
+
+
+def permit_sequence(base: DataFrame, later: DataFrame) -> DataFrame:
+    """The base export followed by a later one without copies, as one ordered sequence.
+
+    File order inside each export is record-id order, and every record of the
+    later export comes after every record of the base: the order key is
+    (``export_position``, ``OBJECTID``).
+    """
     return (base.withColumn(EXPORT_POSITION, F.lit(0))
-            .unionByName(copies_removed.withColumn(EXPORT_POSITION, F.lit(1))))
+            .unionByName(without_copies(base, later).withColumn(EXPORT_POSITION, F.lit(1))))
 
 
 def merge_permit_exports(base: DataFrame, later: DataFrame) -> DataFrame:

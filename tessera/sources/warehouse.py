@@ -30,59 +30,12 @@ def fresh_version() -> str:
     return time.strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
 
 
-class Warehouse:
-    """A catalog namespace whose tables are Parquet folders under ``root``."""
-
-    def __init__(self, spark: SparkSession, namespace: str, root: str | None = None):
-        self.spark = spark
-        self.namespace = namespace
-        self.root = (root or warehouse_root(spark)).rstrip("/")
-        self.run_id = fresh_version()
-
-    # -- naming -----------------------------------------------------------
-    @property
-    def folder(self) -> str:
-        return f"{self.root}/{self.namespace}.db"
-
-    def qualified(self, name: str) -> str:
-        return f"{_quote(self.namespace)}.{_quote(name)}"
-
-    def version_path(self, name: str, version: str | None = None) -> str:
-        return f"{self.folder}/{name}/v_{version or fresh_version()}"
-
-    # -- catalog ----------------------------------------------------------
-    def ensure_namespace(self) -> None:
-        self.spark.sql(
-            f"CREATE DATABASE IF NOT EXISTS {_quote(self.namespace)} "
-            f"LOCATION '{self.folder}'")
-
-    def exists(self, name: str) -> bool:
-        return self.spark.catalog.tableExists(f"{self.namespace}.{name}")
+class TableSet:
+    """Tables below one folder that are published together, by numbered commits."""
 
-    def location(self, name: str) -> str:
-        rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(name)}").collect()
-        for row in rows:
-            if row["col_name"] == "Location":
-                return row["data_type"]
-        raise KeyError(name)
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark, self.folder = spark, folder
 
-    def point(self, name: str, path: str) -> None:
-        """Make catalog table ``name`` read the Parquet folder at ``path``.
-
-        An entry with the same columns is moved in one step; it is only created anew
-        where there is none or the columns changed.
-        """
-        self.ensure_namespace()
-        table = self.qualified(name)
-        if self.exists(name):
-            if self.read(name).schema == self.spark.read.parquet(path).schema:
-                self.spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
-                self.spark.sql(f"REFRESH TABLE {table}")
-                return
-            self.spark.sql(f"DROP TABLE {table}")
-        self.spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{path}'")
-
-    # -- sets of tables ----------------------------------------------------
     def _files(self, path: str):
         """Hadoop's handle on the file system of ``path``, and the path."""
         hadoop = self.spark._jvm.org.apache.hadoop.fs
@@ -130,6 +83,55 @@ class Warehouse:
         """The tables of the newest commit; they stay as they are while other jobs commit."""
         return {name: self.spark.read.parquet(path) for name, path in self.committed()[1].items()}
 
+
+class Warehouse(TableSet):
+    """A catalog namespace whose tables are Parquet folders under ``root``."""
+
+    def __init__(self, spark: SparkSession, namespace: str, root: str | None = None):
+        self.namespace = namespace
+        self.root = (root or warehouse_root(spark)).rstrip("/")
+        super().__init__(spark, f"{self.root}/{namespace}.db")
+        self.run_id = fresh_version()
+
+    # -- naming -----------------------------------------------------------
+    def qualified(self, name: str) -> str:
+        return f"{_quote(self.namespace)}.{_quote(name)}"
+
+    def version_path(self, name: str, version: str | None = None) -> str:
+        return f"{self.folder}/{name}/v_{version or fresh_version()}"
+
+    # -- catalog ----------------------------------------------------------
+    def ensure_namespace(self) -> None:
+        self.spark.sql(
+            f"CREATE DATABASE IF NOT EXISTS {_quote(self.namespace)} "
+            f"LOCATION '{self.folder}'")
+
+    def exists(self, name: str) -> bool:
+        return self.spark.catalog.tableExists(f"{self.namespace}.{name}")
+
+    def location(self, name: str) -> str:
+        rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(name)}").collect()
+        for row in rows:
+            if row["col_name"] == "Location":
+                return row["data_type"]
+        raise KeyError(name)
+
+    def point(self, name: str, path: str) -> None:
+        """Make catalog table ``name`` read the Parquet folder at ``path``.
+
+        An entry with the same columns is moved in one step; it is only created anew
+        where there is none or the columns changed.
+        """
+        self.ensure_namespace()
+        table = self.qualified(name)
+        if self.exists(name):
+            if self.read(name).schema == self.spark.read.parquet(path).schema:
+                self.spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
+                self.spark.sql(f"REFRESH TABLE {table}")
+                return
+            self.spark.sql(f"DROP TABLE {table}")
+        self.spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{path}'")
+
     # -- data -------------------------------------------------------------
     def write_version(self, df: DataFrame, name: str, version: str | None = None,
                       partition_by: list[str] | None = None) -> str:

@@ -7,10 +7,10 @@ import time
 
 from pyspark.sql import functions as F
 
-from tessera.plans.permits import clean_permits
+from tessera.plans.permits import clean_permits, merge_permit_exports
 from tessera.sources.tables import read_table
 from tessera.sources.warehouse import Warehouse
-from tessera.streaming.permit_stream import stream_permit_staging
+from tessera.streaming.permit_stream import StreamedStaging, run_compact_permit_staging, stream_permit_staging
 
 from .conftest import folder
 
@@ -87,3 +87,37 @@ def test_a_replaced_file_starts_the_stream_over(spark, scratch_dir):
     raw.coalesce(1).write.mode("overwrite").parquet(f"{source}/building_permits.parquet")
     out = stream_permit_staging(spark, source, wh)
     assert out.exceptAll(clean_permits(raw)).count() == 0 and out.count() == clean_permits(raw).count()
+
+
+def same(a, b):
+    return a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_compaction_keeps_the_rows_and_lets_the_stream_go_on(spark, scratch_dir):
+    raw, updates = (read_table(spark, folder("odd"), t) for t in ("building_permits", "permit_updates"))
+    source = f"{scratch_dir}/compacted"
+    for name, df in (("building_permits", raw), ("permit_updates", updates.where("OBJECTID % 2 = 0"))):
+        df.repartition(3).write.parquet(f"{source}/{name}.parquet")
+    staging = StreamedStaging(spark, f"{scratch_dir}/compacted_table")
+    staging.add(f"{source}/building_permits.parquet", max_files_per_trigger=1)
+    staging.add(f"{source}/permit_updates.parquet", 1, raw, 1)
+    expected = merge_permit_exports(raw, updates.where("OBJECTID % 2 = 0"))
+    reading, before = staging.read(), staging.records().count()
+    assert same(staging.read(), expected) and before > expected.count()
+    staging.compact()
+    assert staging.records().count() == expected.count() and same(staging.read(), expected)
+    assert reading.count() == expected.count()
+    commit = staging.committed()
+    staging.compact()
+    assert staging.committed() == commit
+    updates.where("OBJECTID % 2 = 1").write.mode("append").parquet(f"{source}/permit_updates.parquet")
+    staging.add(f"{source}/permit_updates.parquet", 1, raw, 1)
+    assert same(staging.read(), merge_permit_exports(raw, updates))
+    staging.compact()
+    assert same(staging.read(), merge_permit_exports(raw, updates)) and staging.records().count() == staging.read().count()
+
+
+def test_compaction_report(spark, scratch_dir):
+    first = run_compact_permit_staging(spark, folder("sf0.001"), f"{scratch_dir}/wh").first()
+    merged = merge_permit_exports(*(read_table(spark, folder("sf0.001"), t) for t in ("building_permits", "permit_updates")))
+    assert first.permits == first.stored_after == merged.count() <= first.stored_before
