@@ -92,6 +92,7 @@ JOBS: dict[str, Job] = {
     "compare_classifiers": fraud.run_compare_classifiers,
     "logistic_coefficients": fraud.run_logistic_coefficients,
     "stream_fraud_scores": fraud_stream.run_stream_fraud_scores,
+    "fraud_alert_thresholds": fraud.run_fraud_alert_thresholds,
 }
 
 

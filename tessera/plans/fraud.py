@@ -9,7 +9,7 @@ mean, scaling uses training statistics only.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -186,17 +186,47 @@ class FraudModel:
         scaler = Scaler({c: rows[c].mean for c in FEATURES}, {c: rows[c].std for c in FEATURES})
         return cls(scaler, LogisticRegressionModel.load(f"{path}/model"))
 
-    def score(self, transactions: DataFrame) -> DataFrame:
-        """``id``, the probability of fraud and whether it is at least a half, from the features alone."""
-        filled = enforce_features(transactions).select(ID, *[self.scaler.filled(c, True).alias(c) for c in FEATURES])
+    def score(self, transactions: DataFrame, keep: Mapping[str, Column] | None = None) -> DataFrame:
+        """``id``, the probability of fraud and whether it is at least a half, from the features alone.
+
+        ``keep`` names further columns of ``transactions`` to pass on.
+        """
+        kept = keep or {}
+        filled = enforce_features(transactions, kept).select(ID, *kept, *[self.scaler.filled(c, True).alias(c) for c in FEATURES])
         scored = self.fitted.transform(VectorAssembler(inputCols=FEATURES, outputCol="features").transform(filled))
         chance = F.get(vector_to_array("probability"), F.lit(1))
-        return scored.select(ID, chance.alias("fraud_probability"), (chance >= 0.5).cast("int").alias("prediction"))
+        return scored.select(ID, chance.alias("fraud_probability"), (chance >= 0.5).cast("int").alias("prediction"), *kept)
+
+
+def enforce_features(df: DataFrame, extra: Mapping[str, Column]) -> DataFrame:
+    """``id``, ``extra`` columns by name, and the features with their declared types; NaN becomes NULL."""
+    return df.select(F.col(ID).cast("bigint").alias(ID), *[c.alias(name) for name, c in extra.items()],
+                     *[nan_to_null(F.col(c).cast("double")).alias(c) for c in FEATURES])
+
 
+def alert_thresholds(scored: DataFrame) -> DataFrame:
+    """What an alarm at each probability from 1 to 99 percent raises and catches.
 
-def enforce_features(df: DataFrame) -> DataFrame:
-    """``id`` and the features with their declared types; NaN becomes NULL."""
-    return df.select(F.col(ID).cast("bigint").alias(ID), *[nan_to_null(F.col(c).cast("double")).alias(c) for c in FEATURES])
+    ``scored`` has ``fraud_probability``, ``label`` and ``money``.  Rows are counted by
+    the highest threshold they reach, so at most 101 counts meet on the driver, however
+    many transactions there are.
+    """
+    p = F.col("fraud_probability")
+    near = F.floor(p * 100).cast("int")
+    # p * 100 may round across a threshold, so both neighbours are compared exactly.
+    level = F.when(p >= (near + 1) / 100, near + 1).when(p < near / 100, near - 1).otherwise(near)
+    fraud = F.col("label") == 1
+    levels = scored.groupBy(level.alias("level")).agg(
+        F.count(F.lit(1)).alias("alerts"), F.count_if(fraud).alias("caught"),
+        F.coalesce(F.sum(F.when(fraud, nan_to_null("money"))), F.lit(0.0)).alias("money")).collect()
+    positives, rows = sum(r.caught for r in levels), []
+    for percent in range(1, 100):
+        reached = [r for r in levels if r.level >= percent]
+        alerts, caught = sum(r.alerts for r in reached), sum(r.caught for r in reached)
+        rows.append((percent, alerts, caught, caught / alerts if alerts else 0.0, caught / positives if positives else 0.0,
+                     float(sum(r.money for r in reached))))
+    return scored.sparkSession.createDataFrame(
+        rows, "threshold_percent int, alerts bigint, frauds_caught bigint, precision double, recall double, amount_caught double")
 
 
 def logistic_coefficients(split: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -399,3 +429,10 @@ def run_logistic_coefficients(spark: SparkSession, folder: str, warehouse_dir: s
     coefficients, stats = logistic_coefficients(written_split(spark, folder, wh))
     wh.publish(stats, "scaling_statistics")
     return coefficients
+
+
+def run_fraud_alert_thresholds(spark: SparkSession, folder: str) -> DataFrame:
+    """Alerts, frauds caught and their amount on the test transactions, for every alarm threshold."""
+    split = written_split(spark, folder)
+    tested = split.where(F.col("split") == "test")
+    return alert_thresholds(FraudModel.fit(split).score(tested, {"label": F.col(LABEL), "money": F.col("Amount")}))

@@ -65,3 +65,21 @@ def test_stream_scores_once_resumes_and_starts_over(spark, scratch_dir):
     assert all(0 <= r.fraud_probability <= 1 and r.prediction == (r.fraud_probability >= 0.5) for r in both.values())
     early.limit(400).write.mode("overwrite").parquet(table)
     assert run().count() == 400
+
+
+def test_alert_thresholds(spark):
+    rows = [(0.29, 1, 10.0), (0.57, 0, 5.0), (0.5, 1, None), (1.0, 1, 2.5), (0.0, 0, 1.0), (0.004, 1, 7.0), (0.99, 1, float("nan"))]
+    got = {r.threshold_percent: r for r in fraud.alert_thresholds(spark.createDataFrame(rows, "fraud_probability double, label int, money double")).collect()}
+    for percent, r in got.items():
+        reached = [x for x in rows if x[0] >= percent / 100]
+        caught = [x for x in reached if x[1]]
+        money = sum(x[2] for x in caught if x[2] is not None and x[2] == x[2])
+        assert tuple(r)[1:] == (len(reached), len(caught), len(caught) / len(reached) if reached else 0.0, len(caught) / 5, money)
+    assert sorted(got) == list(range(1, 100)) and (got[29].alerts, got[30].alerts) == (5, 4)
+
+
+def test_thresholds_agree_with_the_predictions(spark):
+    path = folder("sf0.01")
+    half = fraud.run_fraud_alert_thresholds(spark, path).where("threshold_percent = 50").first()
+    predicted = fraud.run_logistic_regression(spark, path).where("prediction = 1")
+    assert (half.alerts, half.frauds_caught) == (predicted.count(), predicted.where("Class = 1").count())
