@@ -63,6 +63,7 @@ JOBS: dict[str, Job] = {
     "monthly_permit_counts": permit_reports.run_monthly_permit_counts,
     "units_by_neighborhood_and_year": permit_reports.run_units_by_neighborhood_and_year,
     "permit_processing_times": permit_reports.run_permit_processing_times,
+    "units_under_construction": permit_reports.run_units_under_construction,
     "demolition_growth_correlation": permit_reports.run_demolition_growth_correlation,
     # prices
     "prices_long": prices.run_prices_long,

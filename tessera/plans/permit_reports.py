@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.dates import in_years
@@ -141,6 +141,34 @@ def permit_processing_times(staging: DataFrame) -> DataFrame:
     return medians.select("type_of_permit", "issue_year", F.col("rows").alias("permits"), "median_days_to_issue", "median_days_to_final")
 
 
+#: Stages, in lower case, of permits that will not be built.
+ABANDONED_STAGES = ("canceled", "expired", "withdrawn")
+
+
+def units_under_construction(staging: DataFrame) -> DataFrame:
+    """Per neighborhood and month with a permit issued or completed: units started, completed and open at its end.
+
+    A permit adds to the open ones in its issue month and leaves them in the month it is
+    completed, so running totals over a neighborhood's months give what is open.  One
+    completed before the month of its issue is never open.  Abandoned permits are left out.
+    """
+    live = staging.where(~F.coalesce(F.lower("permit_stage").isin(*ABANDONED_STAGES), F.lit(False)))
+    units, none = F.coalesce("new_units_permitted", F.lit(0)), F.lit(0).cast("bigint")
+    issued, final = (F.trunc(F.to_date(c), "month") for c in ("permit_issued_date", "permit_final_date"))
+    once_open = F.when(final.isNull() | (final >= issued), 1).otherwise(0).cast("bigint")
+    event = lambda month, started, completed, sign: F.struct(
+        month.alias("month"), started.alias("started"), completed.alias("completed"),
+        (once_open * sign).alias("permits"), (once_open * units * sign).alias("units"))
+    events = live.select("neighborhood", F.inline(F.array(event(issued, units, none, 1), event(final, none, units, -1)))).where("month IS NOT NULL")
+    months = events.groupBy(fold(F.col("neighborhood")).alias("_g"), "month").agg(
+        F.min("neighborhood").alias("neighborhood"), *[F.sum(c).alias(c) for c in ("started", "completed", "permits", "units")])
+    place = Window.partitionBy("_g")
+    so_far = place.orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return months.select(F.min("neighborhood").over(place).alias("neighborhood"), "month",
+                         F.col("started").alias("started_units"), F.col("completed").alias("completed_units"),
+                         F.sum("permits").over(so_far).alias("open_permits"), F.sum("units").over(so_far).alias("open_units"))
+
+
 def demolition_growth_correlation(tables: Tables) -> DataFrame:
     """Per zoning classification, how demolished and new units correlate over its neighborhoods.
 
@@ -219,3 +247,8 @@ def run_permit_processing_times(spark: SparkSession, folder: str) -> DataFrame:
 def run_demolition_growth_correlation(spark: SparkSession, folder: str) -> DataFrame:
     """Correlation of demolished and new units per zoning classification, from the warehouse."""
     return demolition_growth_correlation(_tables(spark, folder))
+
+
+def run_units_under_construction(spark: SparkSession, folder: str) -> DataFrame:
+    """Units started, completed and open per neighborhood and month, from freshly cleaned staging."""
+    return units_under_construction(clean_permits(read_table(spark, folder, RAW_TABLE)))

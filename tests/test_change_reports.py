@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from tessera.plans.permit_reports import demolition_growth_correlation, permit_processing_times
+from tessera.plans.permit_reports import demolition_growth_correlation, permit_processing_times, units_under_construction
 from tessera.plans.permits import clean_permits, merge_permit_exports, permit_export_changes
 from tessera.plans.prices import region_price_growth
 from tessera.plans.warehouse import DIMENSIONS, dimension_keys, fact_permits, narrow_dimension
@@ -88,3 +88,13 @@ def test_each_neighborhood_counts_once(spark):
     spread = (sum((a - mean(gone)) ** 2 for a in gone) * sum((b - mean(new)) ** 2 for b in new)) ** 0.5
     assert got["C"][0] == 4 and abs(got["C"][1] - cross / spread) < 1e-12
     assert got["R"] == (2, None) and got["M"] == (1, None)
+
+
+def test_open_units_follow_issue_and_completion(spark):
+    day = lambda month, d=5: dt.datetime(2020, month, d)
+    permit = lambda n, place, issued, final, units, stage="Issued": {
+        "permit_number": n, "neighborhood": place, "permit_issued_date": issued, "permit_final_date": final, "new_units_permitted": units, "permit_stage": stage}
+    rows = staged(spark, permit(1, "North", day(1), day(3), 10), permit(2, "north", day(1), None, None, None), permit(3, "North", day(3), day(3, 1), 4),
+                  permit(4, "North", day(6), day(2), 7), permit(5, "North", day(4), None, 99, "CANCELED"), permit(6, None, day(5), None, 2))
+    got = {(r[0], r[1].month): tuple(r)[2:] for r in units_under_construction(rows).collect()}
+    assert got == {("North", 1): (10, 0, 2, 10), ("North", 2): (0, 7, 2, 10), ("North", 3): (4, 14, 1, 0), ("North", 6): (7, 0, 1, 0), (None, 5): (2, 0, 1, 2)}
