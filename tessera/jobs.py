@@ -71,6 +71,7 @@ JOBS: dict[str, Job] = {
     "top_priced_regions_by_year": prices.run_top_priced_regions_by_year,
     "price_null_counts": prices.run_price_null_counts,
     "region_price_growth": prices.run_region_price_growth,
+    "permits_lead_prices": prices.run_permits_lead_prices,
     "export_long_prices_workbook": handoff.run_export_long_prices_workbook,
     # fraud
     "ingest_transactions": fraud.run_ingest_transactions,

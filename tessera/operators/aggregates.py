@@ -46,3 +46,13 @@ def with_month_period(df: DataFrame, col: str, out: str) -> DataFrame:
 def with_year(df: DataFrame, col: str, out: str) -> DataFrame:
     """Calendar year of a timestamp; NULL stays NULL."""
     return df.withColumn(out, F.year(F.col(col)))
+
+
+def pearson(x: Column, y: Column) -> Column:
+    """Correlation of two columns over the rows that have both; NULL where either does not vary."""
+    both = x.isNotNull() & y.isNotNull()
+    x, y = F.when(both, x), F.when(both, y)
+    varied = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
+    # corr() would fail on deviations of 0, and rounding may pass the bounds by a hair.
+    found = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
+    return F.when(varied, F.least(F.greatest(found, F.lit(-1.0)), F.lit(1.0)))

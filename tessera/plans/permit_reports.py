@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.dates import in_years
 from tessera.functions.text import equals_ci, fold
+from tessera.operators.aggregates import pearson
 from tessera.operators.profiling import group_medians
 from tessera.operators.ranking import top_k_per_group
 from tessera.plans.permits import RAW_TABLE, clean_permits
@@ -178,14 +179,10 @@ def demolition_growth_correlation(tables: Tables) -> DataFrame:
     """
     totals = _grouped(_star(tables, "zoning_dim", "location_dim"), ["zoning_classification", "neighborhood"],
                       [F.sum("demolished_units_permitted").alias("gone"), F.sum("new_units_permitted").alias("new")])
-    both = F.col("gone").isNotNull() & F.col("new").isNotNull()
-    gone, new = F.when(both, F.col("gone")), F.when(both, F.col("new"))
-    varied = (F.min(gone) < F.max(gone)) & (F.min(new) < F.max(new))
-    # Deviations of 0 give NULL, where corr() would fail on the division.
-    correlation = F.try_divide(F.covar_pop(gone, new), F.stddev_pop(gone) * F.stddev_pop(new))
     found = totals.groupBy("_g_zoning_classification").agg(
-        F.min("zoning_classification").alias("zoning_classification"), F.count_if(both).alias("neighborhoods"),
-        F.when(varied, F.least(F.greatest(correlation, F.lit(-1.0)), F.lit(1.0))).alias("correlation"))
+        F.min("zoning_classification").alias("zoning_classification"),
+        F.count_if(F.col("gone").isNotNull() & F.col("new").isNotNull()).alias("neighborhoods"),
+        pearson(F.col("gone"), F.col("new")).alias("correlation"))
     return found.select("zoning_classification", "neighborhoods", "correlation")
 
 

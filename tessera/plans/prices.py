@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 
 from tessera.functions.casts import nan_to_null
 from tessera.functions.dates import MONTH_HEADER_FORMATS, parse_timestamp
+from tessera.operators.aggregates import pearson
 from tessera.operators.profiling import null_counts
 from tessera.operators.ranking import top_k_per_group
 from tessera.operators.reshape import melt
+from tessera.plans.permits import ISSUED_FROM_YEAR, RAW_TABLE, clean_permits
 from tessera.sources.tables import read_table
 
 PRICES_TABLE = "median_sale_prices"
@@ -59,6 +61,22 @@ def region_price_growth(wide: DataFrame, region: str = "Region") -> DataFrame:
     return both.withColumn("growth", F.try_divide("price", "price_year_before") - 1)
 
 
+def permits_lead_prices(staging: DataFrame, growth: DataFrame, longest: int = 24) -> DataFrame:
+    """How strongly each region's price growth follows the units permitted 0 to ``longest`` months earlier.
+
+    Months without permits count 0 units; growth whose earlier month lies before the
+    first staged year has no pair.  The correlation is NULL where either side does not
+    vary.  Only the monthly totals, one row a month, are joined.
+    """
+    number = lambda date: F.year(date) * 12 + F.month(date)
+    monthly = staging.groupBy(number("permit_issued_date").alias("month")).agg(F.sum("new_units_permitted").alias("units"))
+    lagged = growth.select("Region", "growth", number("Date").alias("_now"), F.explode(F.sequence(F.lit(0), F.lit(longest))).alias("lag_months"))
+    paired = lagged.withColumn("month", F.col("_now") - F.col("lag_months")).join(monthly, "month", "left")
+    units = F.when(F.col("month") > ISSUED_FROM_YEAR * 12, F.coalesce("units", F.lit(0)))
+    return paired.groupBy("Region", "lag_months").agg(
+        F.count_if(units.isNotNull() & F.col("growth").isNotNull()).alias("months"), pearson(units, F.col("growth")).alias("correlation"))
+
+
 def region_year_price_totals(long: DataFrame) -> DataFrame:
     """Per (Region, Year): sum and count of present prices, and all month rows."""
     price = F.col(f"`{PRICE}`")
@@ -104,3 +122,8 @@ def run_price_null_counts(spark: SparkSession, folder: str) -> DataFrame:
 def run_region_price_growth(spark: SparkSession, folder: str) -> DataFrame:
     """Year-over-year growth of each region's monthly median sale price."""
     return region_price_growth(read_table(spark, folder, PRICES_TABLE))
+
+
+def run_permits_lead_prices(spark: SparkSession, folder: str) -> DataFrame:
+    """Correlation of price growth with the units permitted up to two years earlier, per region."""
+    return permits_lead_prices(clean_permits(read_table(spark, folder, RAW_TABLE)), region_price_growth(read_table(spark, folder, PRICES_TABLE)))
