@@ -100,10 +100,10 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     them, or when an infinite value leaves it undefined.
     """
     cols = list(cols)
-    pairs = F.explode(F.array(*[
-        F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"), F.lit(a).alias("col_a"), F.lit(b).alias("col_b"))
-        for i, a in enumerate(cols) for j, b in enumerate(cols)])).alias("pair")
-    names = df.sparkSession.range(1).select(pairs).select("pair.*")
+    spots = range(len(cols))
+    names = df.sparkSession.createDataFrame(pa.table({
+        "i": pa.array([i for i in spots for _ in spots], pa.int32()), "j": pa.array([j for _ in spots for j in spots], pa.int32()),
+        "col_a": pa.array([a for a in cols for _ in cols], pa.string()), "col_b": pa.array([b for _ in cols for b in cols], pa.string())}))
     partial = df.select(*[F.col(c).cast("double").alias(c) for c in cols]).mapInArrow(_task_moments, MOMENT_SCHEMA)
     present = partial.where("n > 0")
     pair = Window.partitionBy("i", "j")

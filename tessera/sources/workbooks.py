@@ -1,8 +1,9 @@
 """Spreadsheet hand-off as Spark jobs: partitioned export and folder ingest.
 
 Export: rows are numbered inside each partition value and cut into groups of
-at most one sheet of rows; every (partition, workbook) group is written by one
-task straight to the output folder, and the job returns a manifest.  Ingest:
+at most one sheet of rows.  Spark sorts the rows by workbook, and tasks write them
+one after another straight to the output folder, so a task holds a batch of rows
+and never a sheet.  The job returns a manifest.  Ingest:
 the binary-file source lists the workbooks and each task parses whole files,
 emitting typed rows with the file and row they came from.  The output folder
 must be one every executor can write (a shared or object-store path);
@@ -12,9 +13,11 @@ must be one every executor can write (a shared or object-store path);
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import chain, groupby
 
 import pandas as pd
+import pyarrow as pa
 import pyarrow.fs as pafs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,16 +45,6 @@ def _filesystem(uri: str):
     return pafs.FileSystem.from_uri(uri)
 
 
-def _python_value(v):
-    if v is None or v is pd.NaT or (isinstance(v, float) and v != v):
-        return None
-    if isinstance(v, pd.Timestamp):
-        return v.to_pydatetime()
-    if hasattr(v, "item"):
-        return v.item()
-    return v
-
-
 def export_workbooks(df: DataFrame, folder: str, partition: Column | None,
                      key_cols: Sequence[str], prefix: str = "part",
                      sheet_rows: int = SHEET_ROWS - 1) -> DataFrame:
@@ -70,24 +63,25 @@ def export_workbooks(df: DataFrame, folder: str, partition: Column | None,
     grouped = numbered.withColumn("_workbook", ((F.col("_n") - 1) / sheet_rows).cast("int") + 1)
     base = folder.rstrip("/")
 
-    def write(pdf: pd.DataFrame) -> pd.DataFrame:
-        partition, workbook = pdf["_partition"].iloc[0], int(pdf["_workbook"].iloc[0])
-        pdf = pdf.sort_values("_n")
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         fs, root = _filesystem(base)
         fs.create_dir(root, recursive=True)
-        path = f"{root}/{prefix}={partition}_workbook={workbook}.xlsx"
-        rows = ([_python_value(v) for v in row]
-                for row in pdf[columns].astype(object).itertuples(index=False, name=None))
-        # Attempts of one task never write the same file; the last to finish gives it its name.
-        attempt = f"{path}.{uuid.uuid4().hex}"
-        with fs.open_output_stream(attempt) as out:
-            n = write_workbook(out, columns, rows)
-        fs.move(attempt, path)
-        full = path if isinstance(fs, pafs.LocalFileSystem) else base.split("://")[0] + "://" + path
-        return pd.DataFrame({"partition": [partition], "workbook": [workbook],
-                             "rows": [n], "path": [full]})
-
-    manifest = grouped.groupBy("_partition", "_workbook").applyInPandas(write, MANIFEST_SCHEMA)
+        rows = chain.from_iterable(zip(*(c.to_pylist() for c in batch.columns)) for batch in batches)
+        for (partition, workbook), members in groupby(rows, key=lambda row: row[:2]):
+            path = f"{root}/{prefix}={partition}_workbook={workbook}.xlsx"
+            # Attempts of one task never write the same file; the last to finish gives it its name.
+            attempt = f"{path}.{uuid.uuid4().hex}"
+            with fs.open_output_stream(attempt) as out:
+                n = write_workbook(out, columns, (row[2:] for row in members))
+            fs.move(attempt, path)
+            full = path if isinstance(fs, pafs.LocalFileSystem) else base.split("://")[0] + "://" + path
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([partition], pa.string()), pa.array([workbook], pa.int32()), pa.array([n], pa.int64()),
+                 pa.array([full], pa.string())], ["partition", "workbook", "rows", "path"])
+
+    ordered = (grouped.repartition("_partition", "_workbook").sortWithinPartitions("_partition", "_workbook", "_n")
+               .select("_partition", "_workbook", *[F.col("`" + c.replace("`", "``") + "`") for c in columns]))
+    manifest = ordered.mapInArrow(write, MANIFEST_SCHEMA)
     checkpoint_root(df.sparkSession)
     return manifest.checkpoint()
 

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,7 +14,9 @@ from tessera.functions.names import normalize_header
 from tessera.operators.cleaning import (
     cast_identifier, cast_nullable_int, dedupe_keep_last, filter_like, flag_mismatch,
 )
-from tessera.operators.profiling import describe_columns, key_uniqueness, null_counts, preview
+from tessera.operators.profiling import (
+    describe_columns, exact_quantiles, key_uniqueness, long_values, null_counts, preview,
+)
 from tessera.operators.ranking import top_k_per_group
 from tessera.operators.relational import (
     assign_dense_ids, distinct_rows, foreign_key_violations, insert_ignore, key_violations,
@@ -218,3 +222,15 @@ def test_missed_quartiles_are_ranked_again(spark, monkeypatch):
     monkeypatch.setattr(F, "percentile", refuse)
     rows = describe_columns(spark.createDataFrame([(1.0, 5.0), (2.0, None)], "a double, b double")).collect()
     assert [(r.q25, r.q50, r.q75) for r in rows] == [(1.25, 1.5, 1.75), (5.0, 5.0, 5.0)]
+
+
+def test_quartiles_are_narrowed_until_few_values_remain(spark):
+    rng = np.random.default_rng(3)
+    data = pd.DataFrame({"skewed": np.exp(rng.normal(0, 40, 6000)), "tied": rng.integers(0, 3, 6000).astype(float),
+                         "half": np.where(rng.random(6000) < 0.5, 7.0, rng.random(6000) * 1e9)})
+    probs = [0.25, 0.5, 0.75]
+    long = long_values(spark.createDataFrame(data), list(data))
+    # Useless first bounds, coarse sketches and a small limit make every path of the selection run.
+    sketches = {c: (6000, [data[c].min(), data[c].max(), *[data[c].min()] * 3, *[data[c].min()] * 3]) for c in data}
+    found = exact_quantiles(long, sketches, probs, accuracy=100, most=20)
+    assert found == {(c, p): pytest.approx(np.quantile(data[c], p), rel=1e-12) for c in data for p in probs}
