@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import os
 from bisect import bisect_left, insort
 from collections.abc import Callable, Iterator
 
@@ -13,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm import words
+from tessera.llm.piece_encoding import count_pieces
 from tessera.llm.shared import Scratch
 from tessera.tasks import ship_by_value
 
@@ -73,11 +75,12 @@ def _packed(capacities: tuple[int, ...]):
 
 def pack_documents(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                    capacities: tuple[int, ...] = CAPACITIES, length_column: str | None = None,
-                   group_rows: int = GROUP) -> DataFrame:
+                   model_file: str | None = None, group_rows: int = GROUP) -> DataFrame:
     """Where each piece of each document goes: ``id, piece, start, length, sequence, position, capacity``.
 
-    A document is as long as ``length_column`` says, or else its words and one end
-    mark.  Documents longer than the largest capacity are cut into pieces, so
+    A document is as long as ``length_column`` says, or else its pieces under the
+    SentencePiece model in ``model_file`` and one end mark, or without a model its
+    words and one.  Documents longer than the largest capacity are cut into pieces, so
     nothing is dropped.  Rows are dealt evenly into groups of about ``group_rows``,
     each packed by one task; the last sequences of a group, a few in a thousand,
     are all that packing everything together could save.
@@ -89,6 +92,9 @@ def pack_documents(documents: DataFrame, id_column: str = "doc_id", text_column:
     kind = documents.schema[id_column].dataType.simpleString()
     if length_column:
         sized = documents.select(F.col(id_column).alias("id"), F.greatest(F.lit(1), F.col(length_column)).cast("long").alias("length"))
+    elif model_file:
+        sized = count_pieces(documents, model_file, id_column, text_column).select(
+            F.col(id_column).alias("id"), (F.col("n_pieces") + 1).alias("length"))
     else:
         sized = documents.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text")).mapInArrow(
             _word_counts, f"id {kind}, length long")
@@ -106,5 +112,6 @@ def pack_documents(documents: DataFrame, id_column: str = "doc_id", text_column:
 
 
 def run_sequence_packing(spark: SparkSession, folder: str) -> DataFrame:
-    """Pack all documents into sequences of 512 to 4,096 words."""
-    return pack_documents(spark.read.parquet(f"{folder}/documents.parquet"))
+    """Pack all documents into sequences of 512 to 4,096 tokens of the model in ``TOKENIZER_DIR``."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return pack_documents(spark.read.parquet(f"{folder}/documents.parquet"), model_file=model)

@@ -26,6 +26,8 @@ from tessera.tasks import ship_by_value
 #: A word with the spaces before it; no piece reaches from one into the next.
 UNIT = re.compile(rb" *[^ ]+| +")
 SLICE = 1 << 21
+#: Units whose piece counts a worker keeps.
+REMEMBERED = 500_000
 #: Places for remembered answers on which pieces may follow each other.
 SLOTS = 1 << 22
 ship_by_value(__name__)
@@ -51,10 +53,19 @@ def _prefixes(data: np.ndarray) -> np.ndarray:
     return out
 
 
+def text_units(text: str | None) -> list[bytes]:
+    """Parts of a text that are encoded apart.
+
+    A zero byte marks ends of units, and no piece holds one, so it travels as the byte 255.
+    """
+    return UNIT.findall(b" " + text.replace("▁", " ").encode().replace(b"\0", b"\xff")) if text else []
+
+
 class PieceEncoder:
     def __init__(self, model: dict):
         self.pieces, self.first_byte = model["pieces"], model["first_byte"]
         self.other = len(self.pieces)
+        self.counts: dict[bytes, int] = {}
         self.score = {p: s for p, s in zip(model["pieces"], model["scores"]) if p}
         raw = [p.encode() for p in self.pieces]
         self.raw = [*raw, b""]
@@ -169,8 +180,7 @@ class PieceEncoder:
         number: dict[bytes, int] = {}
         rows = []
         for text in texts:
-            # A zero byte marks ends of units, and no piece holds one: it is put back as its byte id.
-            found = UNIT.findall(b" " + text.replace("▁", " ").encode().replace(b"\0", b"\xff")) if text else []
+            found = text_units(text)
             rows.append(np.fromiter((number.setdefault(u, len(number)) for u in found), np.int64, len(found)))
         if not number:
             return np.zeros(0, np.int32), np.zeros(len(texts) + 1, np.int64)
@@ -182,6 +192,17 @@ class PieceEncoder:
         ends = np.concatenate([[0], np.cumsum(counts)])
         return out, ends[np.concatenate([[0], np.cumsum([len(r) for r in rows])])]
 
+    def count(self, texts: list[str | None]) -> list[int]:
+        """Number of pieces of each text; the counts of up to ``REMEMBERED`` units are kept for later texts."""
+        rows = [text_units(text) for text in texts]
+        unseen = list({unit for row in rows for unit in row if unit not in self.counts})
+        if unseen:
+            self.counts.update(zip(unseen, np.diff(self.encode_units(unseen)[1]).tolist()))
+        totals = [sum(map(self.counts.__getitem__, row)) for row in rows]
+        if len(self.counts) > REMEMBERED:
+            self.counts.clear()
+        return totals
+
     def decode(self, ids: list[int]) -> str:
         """The text of ``ids``, without the space put before the first word."""
         last = self.first_byte + 256
@@ -198,6 +219,25 @@ def _encoder(model: dict) -> PieceEncoder:
     return kept[key]
 
 
+def count_pieces(documents: DataFrame, model_file: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """Per row: its id and ``n_pieces``, the length of what :func:`encode_texts` gives.
+
+    NULL and empty texts have none.  Repeated rows and NULL ids are counted like others.
+    """
+    model = load_pieces(model_file)
+    kind = documents.schema[id_column].dataType.simpleString()
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = _encoder(model)
+        for whole in batches:
+            for batch in words.slices(whole, "text", SLICE):
+                counts = encoder.count(batch.column("text").to_pylist())
+                yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(counts, pa.int64())], ["id", "n_pieces"])
+
+    rows = documents.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
+    return rows.mapInArrow(run, f"id {kind}, n_pieces long").withColumnRenamed("id", id_column)
+
+
 def encode_texts(documents: DataFrame, model_file: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Per row: its id, ``pieces`` and whether decoding them gives the text back.
 

@@ -1,8 +1,11 @@
 """Every piece is placed once, inside a sequence that is no larger than needed."""
 
 import collections
+import os
 import random
 
+from sentencepiece import SentencePieceProcessor
+
 from tessera.llm.packing import best_fit, pack_documents
 
 
@@ -41,3 +44,15 @@ def test_no_documents(spark):
 
 def test_best_fit_prefers_the_fullest_bin():
     assert best_fit([6, 5, 4, 3], (10,)) == ([0, 1, 0, 1], [0, 0, 6, 5], [10, 10])
+
+
+def test_lengths_are_those_of_the_encoded_texts(spark):
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    texts = {1: "Unbelievably long words 2024", 2: None, 3: "", 4: "é☃ " * 40}
+    rows = pack_documents(spark.createDataFrame(list(texts.items()), "doc_id long, text string"), capacities=(25, 50), model_file=model).collect()
+    check(rows, (25, 50))
+    sizes = collections.Counter()
+    for r in rows:
+        sizes[r.doc_id] += r.length
+    library = SentencePieceProcessor(model_file=model)
+    assert sizes == {i: len(library.encode(t or "")) + 1 for i, t in texts.items()}

@@ -19,6 +19,8 @@ def test_pieces_match_the_library():
     for text, a, b in zip(texts, ends, ends[1:]):
         assert ids[a:b].tolist() == library.encode(text or ""), repr(text)
         assert encoder.decode(ids[a:b].tolist()) == (text or "").replace("▁", " ")
+    for part in (texts, texts[::-1]):
+        assert encoder.count(part) == [len(library.encode(text or "")) for text in part]
 
 
 def test_rows_are_kept(spark):
