@@ -6,7 +6,8 @@ often it switches between letters, capitals and digits, and how strongly
 neighbouring characters are correlated.  Each text controls its own rate of false
 discoveries, giving longer tokens, which carry more evidence, more of the budget.
 Random base-62 tokens of 32 and more characters are found about 99 times in 100, of
-24 characters about 86 times.
+24 characters about 86 times.  UUIDs are random but name things, so they count only
+where a known format calls them a secret.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x2
 ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 HEX = re.compile(r"[0-9a-f]{32,}")
 TOKEN = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
+UUID = re.compile(r"(?<![0-9A-Za-z])[0-9A-Fa-f]{8}(?:-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}(?![0-9A-Za-z])")
 CAPITALISED = re.compile(r"[A-Z][a-z]{2,}")
 KINDS = ("assign", "access", "hex", "random")
 #: Chance that two letters, or two neighbours' kinds, of ordinary writing agree or change.
@@ -105,7 +107,7 @@ def find_secrets(text: str) -> list[tuple[int, int, int]]:
     if "AKIA" in text:
         spans += [(m.start(), 1, m.end()) for m in ACCESS.finditer(text)]
     spans += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
-    found = [(m.start(), m.end()) for m in TOKEN.finditer(text)]
+    found = [(m.start(), m.end()) for m in TOKEN.finditer(UUID.sub(" " * 36, text))]
     if found:
         taken = sorted((a, b) for a, _, b in spans)
         mean = sum(b - a for a, b in found) / len(found)
