@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm import words
-from tessera.llm.shared import Scratch
+from tessera.llm.shared import Scratch, free_name, with_group_value, with_looked_up
 from tessera.tasks import ship_by_value
 
 RING = 1 << 20
@@ -155,7 +155,7 @@ def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
             merged = step.withColumnRenamed("to", "root")
         else:
             moved = step.select(F.col("node").alias("root"), "to")
-            merged = scratch.store(roots.join(moved, "root", "left")
+            merged = scratch.store(with_looked_up(roots, "root", moved, F.col("node"))
                                    .select("node", F.coalesce("to", "root").alias("root")))
             scratch.drop(roots, step)
         scratch.drop(left)
@@ -268,8 +268,8 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
     roots = connected_components(links.union(found), scratch)
 
     home = classes.join(roots, "node", "left").select("node", F.coalesce("root", "node").alias("root"), F.col("found.doc_id").alias("low"))
-    least = home.groupBy("root").agg(F.min("low").alias("component_id"))
-    groups = scratch.store(home.where("root IS NOT NULL").join(least, "root").select("node", "component_id", "root"))
+    groups = scratch.store(with_group_value(home.where("root IS NOT NULL"), "root", F.min("low"), "component_id", F.col("node"))
+                           .select("node", "component_id", "root"))
     return _placed(profiles, groups)
 
 
@@ -283,25 +283,28 @@ def _placed(profiles: DataFrame, groups: DataFrame) -> DataFrame:
 def drop_near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", **options) -> DataFrame:
     """``documents`` with one row of each near-duplicate group, that of the smallest id.
 
-    Of rows that share this id, one stays.  Texts without words are all kept.
+    Of rows that share this id, one stays.  Texts without words are all kept, and so
+    are all other columns, whatever their names.
     """
+    at, key, copies, own = (free_name(documents, name) for name in ("_id", "_key", "_copies", "_text_key"))
     scratch = Scratch(documents.sparkSession)
     found = scratch.store(near_duplicates(documents, id_column, text_column, **options).where("group IS NOT NULL"))
     rows = found.groupBy("group", "doc_id", "text_key").agg(F.count("*").alias("copies"))
     winners = scratch.store(rows.groupBy("group").agg(
         F.min(F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "text_key", "copies")).alias("w"))
-        .select(F.col("w.doc_id").alias("_id"), F.col("w.text_key").alias("_key"), F.col("w.copies").alias("_copies")))
+        .select(F.col("w.doc_id").alias(at), F.col("w.text_key").alias(key), F.col("w.copies").alias(copies)))
     # No words, no shingles: such texts form no group and bypass the lookup.
     blank = F.length(F.regexp_replace(F.coalesce(F.col(text_column), F.lit("")), r"[\x20\x09-\x0D]+", "")) == 0
-    texts = documents.withColumn("_text_key", F.xxhash64(F.col(text_column).cast("string")))
+    texts = documents.withColumn(own, F.xxhash64(F.col(text_column).cast("string")))
 
     def chosen(which: DataFrame) -> DataFrame:
-        return texts.join(which, F.col(id_column).cast("long").eqNullSafe(F.col("_id")) & (F.col("_text_key") == F.col("_key")))
+        return texts.join(which, F.col(id_column).cast("long").eqNullSafe(F.col(at)) & (F.col(own) == F.col(key)))
 
-    kept = chosen(winners.where("_copies = 1")).select(*documents.columns).union(documents.where(blank))
-    if winners.where("_copies > 1").isEmpty():
+    kept = chosen(winners.where(F.col(copies) == 1)).select(*documents.columns).union(documents.where(blank))
+    repeated = winners.where(F.col(copies) > 1)
+    if repeated.isEmpty():
         return kept
-    return kept.union(chosen(winners.where("_copies > 1")).dropDuplicates(["_id", "_key"]).select(*documents.columns))
+    return kept.union(chosen(repeated).dropDuplicates([at, key]).select(*documents.columns))
 
 
 def run_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,6 +11,8 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.llm.shared import free_name
+
 BUCKETS = 8192
 FLOOR = -0.22
 FACTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "ratio", "base_failed", "kept")
@@ -140,8 +142,9 @@ def judge_documents(documents: DataFrame, trusted: DataFrame, id_column: str = "
     """
     ratios = likelihood_ratios(documents, trusted, id_column, text_column)
     table = F.from_json(F.lit(json.dumps(ratios)), "array<double>")
-    judged = documents.withColumn("_facts", text_facts(F.col(text_column), table, floor))
-    return judged.withColumns({name: F.col("_facts")[name] for name in FACTS}).drop("_facts")
+    facts = free_name(documents, "_facts")
+    judged = documents.withColumn(facts, text_facts(F.col(text_column), table, floor))
+    return judged.withColumns({name: F.col(facts)[name] for name in FACTS}).drop(facts)
 
 
 def trusted_ids(spark: SparkSession, folder: str) -> DataFrame:

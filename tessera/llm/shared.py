@@ -46,6 +46,26 @@ def salt_of(*columns: Column, salts: int = SALTS) -> Column:
     return F.pmod(F.xxhash64(*columns), F.lit(salts)).cast("int")
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with as many underscores before it as no column of ``df`` has."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
+def with_looked_up(df: DataFrame, key: str, table: DataFrame, spread_by: Column) -> DataFrame:
+    """``df`` left-joined to ``table``, which has one row per non-NULL ``key``.
+
+    Rows of one key are spread over salts, and the key's row is sent to the salts
+    that occur, so a key that most rows share is no single task's work.
+    """
+    salted = df.withColumn("_salt", salt_of(spread_by))
+    sent = (salted.groupBy(key).agg(F.collect_set("_salt").alias("_salts")).join(table, key)
+            .withColumn("_salt", F.explode("_salts")).drop("_salts"))
+    return salted.join(sent, [key, "_salt"], "left").drop("_salt")
+
+
 def with_group_value(df: DataFrame, key: str, value: Column, name: str,
                      spread_by: Column) -> DataFrame:
     """Add ``name``: the aggregate ``value`` over all rows sharing ``key``.

@@ -25,7 +25,8 @@ def test_groups_match_all_pairs(spark):
     rows += [(i, " ".join(rng.choices(base, k=30))) for i in range(40)]
     rows += [(500, None), (501, ""), (502, " \n"), (503, "one"), (504, "ONE"), (None, "one"), (505, "É a"), (506, "é a"),
              (507, rows[0][1]), (507, rows[0][1]), (None, "only null"), (None, "only null")]
-    table = spark.createDataFrame([(i, t, "x") for i, t in rows], "doc_id long, text string, node string")
+    table = spark.createDataFrame([(i, t, "x", 1, None, 2, "y") for i, t in rows], "doc_id long, text string, node string, _id int, "
+                                  "_key string, _copies int, _text_key string")
     for size in (2, 5):
         groups, count = expected(rows, size)
         assert sorted(((r.doc_id, r.n_shingles, r.component_id) for r in near_duplicates(table, size=size).collect()), key=str) == groups

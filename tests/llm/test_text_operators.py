@@ -15,8 +15,9 @@ from tessera.llm import quality_classifier, quality_rules, token_counts, vector_
 def test_rule_counts(spark):
     line = "one two three four five six seven eight nine ten"
     texts = [(1, f"{line}\n{line}\né $#"), (2, None), (3, ""), (4, " \t\n"), (5, " ".join(f"w{i}" for i in range(30))), (5, "x"), (None, "a")]
-    rows = quality_rules.judge_documents(spark.createDataFrame([(i, t, 7) for i, t in texts], "doc_id long, text string, n_words int"),
+    rows = quality_rules.judge_documents(spark.createDataFrame([(i, t, 7, 8) for i, t in texts], "doc_id long, text string, n_words int, _facts int"),
                                          spark.createDataFrame([(5,)], "doc_id long")).collect()
+    assert all(r._facts == 8 for r in rows)
     facts = [(r.doc_id, r.n_words, r.word_chars, r.n_symbols, r.n_dup_lines, r.n_repeat_words, r.base_failed, r.kept) for r in rows]
     assert facts[0] == (1, 22, 81, 2, 1, 20, True, False)
     assert facts[1:4] == [(i, 0, 0, 0, 0, 0, True, False) for i in (2, 3, 4)]
