@@ -7,6 +7,8 @@ last one returns where each piece of each document goes.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,8 +39,8 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Assign every document to training sequences."""
-    return packing.pack_documents(docs)
+    """Assign every document to training sequences, measured in tokens of the model in ``TOKENIZER_DIR``."""
+    return packing.pack_documents(docs, model_file=os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
 
 
 STAGES = [
