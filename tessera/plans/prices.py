@@ -66,12 +66,13 @@ def permits_lead_prices(staging: DataFrame, growth: DataFrame, longest: int = 24
 
     Months without permits count 0 units; growth whose earlier month lies before the
     first staged year has no pair.  The correlation is NULL where either side does not
-    vary.  Only the monthly totals, one row a month, are joined.
+    vary.  Only the monthly totals, one row a month, are joined.  They go to every task,
+    so the pairs, ``longest`` times as many as the prices, stay where their region is.
     """
     number = lambda date: F.year(date) * 12 + F.month(date)
     monthly = staging.groupBy(number("permit_issued_date").alias("month")).agg(F.sum("new_units_permitted").alias("units"))
     lagged = growth.select("Region", "growth", number("Date").alias("_now"), F.explode(F.sequence(F.lit(0), F.lit(longest))).alias("lag_months"))
-    paired = lagged.withColumn("month", F.col("_now") - F.col("lag_months")).join(monthly, "month", "left")
+    paired = lagged.withColumn("month", F.col("_now") - F.col("lag_months")).join(F.broadcast(monthly), "month", "left")
     units = F.when(F.col("month") > ISSUED_FROM_YEAR * 12, F.coalesce("units", F.lit(0)))
     return paired.groupBy("Region", "lag_months").agg(
         F.count_if(units.isNotNull() & F.col("growth").isNotNull()).alias("months"), pearson(units, F.col("growth")).alias("correlation"))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators.ranking import top_k_per_group
 from tessera.plans.permits import RAW_TABLE, clean_permits, latest_permit_records
-from tessera.plans.prices import PRICES_TABLE, prices_long
+from tessera.plans.prices import PRICES_TABLE, permits_lead_prices, prices_long, region_price_growth
 from tessera.sources.tables import read_table
 
 from .conftest import folder
@@ -63,3 +63,17 @@ def test_fact_joins_are_not_forced_to_broadcast(spark):
     # lookup is left to the size threshold, so with it off they all shuffle.
     lookups = text.count("SortMergeJoin") + text.count("ShuffledHashJoin")
     assert lookups >= 4
+
+
+def test_lagged_pairs_stay_with_their_region(spark):
+    staging = clean_permits(read_table(spark, folder("sf0.001"), RAW_TABLE))
+    growth = region_price_growth(read_table(spark, folder("sf0.001"), PRICES_TABLE))
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    # As with a staging too large for Spark to expect few monthly totals.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = plan(permits_lead_prices(staging, growth))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    pairs = text.split("Generate explode")[0]
+    assert "BroadcastHashJoin" in pairs and "Exchange" not in pairs.split("BroadcastHashJoin")[0] + pairs.split("BroadcastHashJoin")[1]
