@@ -4,17 +4,18 @@ Export: rows are numbered inside each partition value and cut into groups of
 at most one sheet of rows.  Spark sorts the rows by workbook, and tasks write them
 one after another straight to the output folder, so a task holds a batch of rows
 and never a sheet.  The job returns a manifest.  Ingest:
-the binary-file source lists the workbooks and each task parses whole files,
-emitting typed rows with the file and row they came from.  The output folder
-must be one every executor can write (a shared or object-store path);
-``pyarrow.fs`` resolves it from its URI.
+the binary-file source lists the workbooks and each task parses whole files as
+streams, emitting typed rows with the file and row they came from, a bounded number
+of cells at a time.  The folders must be ones every executor can reach (a shared or
+object-store path); ``pyarrow.fs`` resolves them from their URIs.  A folder that only
+Spark can read is ingested too, but each of its workbooks is then held whole.
 """
 
 from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator, Sequence
-from itertools import chain, groupby
+from itertools import chain, groupby, islice
 
 import pandas as pd
 import pyarrow as pa
@@ -107,37 +108,52 @@ def _convert(values: list, dtype: T.DataType):
     return out
 
 
+def _workbook_files(spark: SparkSession, path: str, glob: str) -> DataFrame:
+    """The workbooks under ``path``: their paths, and their contents where only Spark can read them."""
+    files = (spark.read.format("binaryFile").option("pathGlobFilter", glob)
+             .option("recursiveFileLookup", "true").load(path))
+    try:
+        _filesystem(path)
+    except (pa.ArrowException, OSError):
+        return files.select("path", "content")
+    return files.select("path")
+
+
+def _opened(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[str, Iterator[list]]]:
+    """Path and rows of each workbook; a file is closed when the next one is asked for."""
+    for pdf in batches:
+        for i, file_path in enumerate(pdf["path"]):
+            if "content" in pdf:
+                yield file_path, read_workbook(bytes(pdf["content"].iloc[i]))
+                continue
+            fs, name = _filesystem(file_path)
+            with fs.open_input_file(name) as stream:
+                yield file_path, read_workbook(stream)
+
+
 def read_workbooks(spark: SparkSession, path: str, schema: T.StructType,
-                   glob: str = "*.xlsx", batch_rows: int = 50_000) -> DataFrame:
+                   glob: str = "*.xlsx", batch_cells: int = 500_000) -> DataFrame:
     """Read the first sheet (header row first) of every workbook under ``path``.
 
     Columns are matched to ``schema`` by header; absent headers give NULL.
     Adds ``source_file`` and ``source_row`` (the sheet row, 2 for the first
-    data row).  Each file is parsed by one task, which emits it in batches.
+    data row).  Each file is parsed by one task, which holds about ``batch_cells``
+    cells at a time, however wide and long the sheet is.
     """
-    files = (spark.read.format("binaryFile").option("pathGlobFilter", glob)
-             .option("recursiveFileLookup", "true").load(path).select("path", "content"))
     out_schema = T.StructType(list(schema.fields) + [
         T.StructField("source_file", T.StringType()), T.StructField("source_row", T.LongType())])
     names = [f.name for f in schema.fields]
 
     def parse(batches):
-        for pdf in batches:
-            for file_path, content in zip(pdf["path"], pdf["content"]):
-                rows = read_workbook(bytes(content))
-                header = next(rows, [])
-                where = {str(h): i for i, h in enumerate(header) if h is not None}
-                buffer, row_no = [], 1
-                for row in rows:
-                    row_no += 1
-                    buffer.append((row_no, row))
-                    if len(buffer) >= batch_rows:
-                        yield _frame(buffer, where, schema, names, file_path)
-                        buffer = []
-                if buffer:
-                    yield _frame(buffer, where, schema, names, file_path)
-
-    return files.mapInPandas(parse, out_schema)
+        for file_path, rows in _opened(batches):
+            header = next(rows, [])
+            where = {str(h): i for i, h in enumerate(header) if h is not None}
+            batch_rows = max(1, batch_cells // max(len(header), len(names), 1))
+            numbered = enumerate(rows, start=2)
+            while buffer := list(islice(numbered, batch_rows)):
+                yield _frame(buffer, where, schema, names, file_path)
+
+    return _workbook_files(spark, path, glob).mapInPandas(parse, out_schema)
 
 
 def workbook_headers(spark: SparkSession, path: str, glob: str = "*.xlsx") -> list[str]:
@@ -146,17 +162,12 @@ def workbook_headers(spark: SparkSession, path: str, glob: str = "*.xlsx") -> li
     Each task reads the first row of its files; only the distinct headers, ordered
     by their leftmost position and then by name, reach the driver.
     """
-    files = (spark.read.format("binaryFile").option("pathGlobFilter", glob)
-             .option("recursiveFileLookup", "true").load(path).select("content"))
-
     def headers(batches):
-        for pdf in batches:
-            for content in pdf["content"]:
-                first = next(read_workbook(bytes(content)), [])
-                found = [(i, str(h)) for i, h in enumerate(first) if h is not None]
-                yield pd.DataFrame(found, columns=["position", "header"])
+        for _, rows in _opened(batches):
+            found = [(i, str(h)) for i, h in enumerate(next(rows, [])) if h is not None]
+            yield pd.DataFrame(found, columns=["position", "header"])
 
-    found = files.mapInPandas(headers, "position int, header string")
+    found = _workbook_files(spark, path, glob).mapInPandas(headers, "position int, header string")
     ordered = found.groupBy("header").agg(F.min("position").alias("position")).orderBy("position", "header")
     names = [r["header"] for r in ordered.collect()]
     if not names:

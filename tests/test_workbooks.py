@@ -35,6 +35,31 @@ def test_sheets_beyond_the_size_of_a_plain_archive(monkeypatch):
     assert [r[0] for r in read_workbook(buf.getvalue())][1:] == list(range(5000))
 
 
+def test_a_workbook_is_read_as_its_rows_are_asked_for():
+    buf = io.BytesIO()
+    write_workbook(buf, ["id", "text"], ([i, os.urandom(50).hex()] for i in range(20_000)))
+    size, taken = buf.tell(), []
+
+    class Watched(io.BytesIO):
+        def read(self, n=-1):
+            data = super().read(n)
+            taken.append(len(data))
+            return data
+
+    rows = read_workbook(Watched(buf.getvalue()))
+    assert next(rows) == ["id", "text"] and next(rows)[0] == 0
+    assert sum(taken) < size / 4
+    assert sum(1 for _ in rows) == 19_999
+
+
+def test_small_batches_give_the_same_rows(spark, scratch_dir):
+    df = spark.range(0, 90).select("id", (F.col("id") / 4).alias("x"), F.lit(None).cast("string").alias("s"))
+    out = os.path.join(scratch_dir, "batches")
+    export_workbooks(df, out, None, ["id"]).collect()
+    whole, cut = read_workbooks(spark, out, df.schema), read_workbooks(spark, out, df.schema, batch_cells=20)
+    assert cut.count() == 90 and cut.exceptAll(whole).count() == 0
+
+
 def test_export_spills_full_sheets_and_reads_back(spark, scratch_dir):
     df = spark.range(0, 250).select(
         F.col("id"), (F.col("id") % 2).alias("g"),
