@@ -59,6 +59,23 @@ def test_texts_outside_the_sample_are_learned_from(spark):
     assert scores[1:6].mean() > -2
 
 
+def test_every_table_learns_from_texts_outside_the_start(spark):
+    pieces = load_pieces(MODEL)
+    encoder = PieceEncoder(pieces)
+    # Which word ends a line depends on how it began, three words earlier; no line is short enough for the start.
+    lines = ["red one two three apple . ", "blue one two three stone . "]
+    texts = [("".join(lines[(i * k >> 3) % 2] for k in range(400)),) for i in range(1, 41)]
+    model = lm.train_attention(spark.createDataFrame(texts, "text string").repartition(2), pieces, most_bytes=100)
+    start = lm.Attention(model.starts_word)
+    used = np.unique(lm.pieces_of(lm.WordPieces(encoder), pa.array(lines))["pieces"])
+    moved = {name: np.abs(getattr(model, name) - getattr(start, name)) for name in ("asks", "gives", "out", "near")}
+    # Queries come first in one table, keys and values fill the other.
+    for part in (moved["asks"][used, :lm.WIDTH], moved["gives"][used, :lm.WIDTH], moved["gives"][used, lm.WIDTH:], moved["out"], moved["near"]):
+        assert np.median(part) > 0.01
+    score = lambda text: lm.word_scores(model, lm.pieces_of(lm.WordPieces(encoder), pa.array([text])), encoder.other)[4]
+    assert score(lines[0]) > -2 and score(lines[1]) > -2
+
+
 def test_words_are_encoded_alike_with_and_without_memory():
     encoder = PieceEncoder(lm.load_pieces(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")))
     slices = [pa.array(["the cat The", None, "unheard-of ñandú 2024"]), pa.array(["cat " * 30 + "the", ""]), pa.array(["ñandú zebra the", "a"])]
