@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import functions as F
 
 from tessera.plans.permits import clean_permits, incremental_permit_load, merge_permit_exports
@@ -53,3 +55,15 @@ def test_incremental_load_ignores_revisions_of_staged_permits(spark):
     assert incremental_permit_load(existing, incoming).count() == 0
     fresh = clean_permits(second.withColumn("Permit_Number", F.lit(1000).cast("bigint")))
     assert incremental_permit_load(existing, fresh).count() == 1
+
+
+def test_generated_methods_are_small_enough_for_the_jvm_to_compile(spark, capsys):
+    first, later = (read_table(spark, folder("odd"), table) for table in ("building_permits", "permit_updates"))
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        merge_permit_exports(first, later).explain("codegen")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:\s*(\d+)", capsys.readouterr().out)]
+    # The JVM interprets methods of more than 8,000 bytes.
+    assert sizes and max(sizes) <= 8000
