@@ -3,6 +3,7 @@
 import collections
 import math
 import os
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -84,3 +85,27 @@ def test_words_are_encoded_alike_with_and_without_memory():
         fresh = lm.pieces_of(lm.WordPieces(encoder), column)
         for known in (long, short):
             assert all((fresh[k] == v).all() for k, v in lm.pieces_of(known, column).items())
+
+
+def test_stored_pieces_spell_their_words():
+    pieces = load_pieces(MODEL)
+    known, stored = lm.WordPieces(PieceEncoder(pieces)), lm.StoredPieces(pieces)
+    texts = pa.array(["the cat The", None, "ñandú 2024 " + "字" * 40, "", "a\0b ▁x ▁ \t\n", "  ", "😀x"])
+    for column in (texts, texts.slice(2, 4), texts.slice(0, 0)):
+        found = lm.pieces_of(known, column)
+        again = stored.read(stored.write(found, len(column)))
+        again["prints"] = stored.word_prints(again)
+        assert all(found[name].tolist() == again[name].tolist() for name in found)
+
+
+def test_memory_of_counting_does_not_follow_the_batch():
+    text = " ".join(map(str, range(40_000)))
+    batch = pa.RecordBatch.from_arrays([pa.array([text] * 70)], ["text"])
+    tracemalloc.start()
+    try:
+        counted = sum(part.column("n").to_numpy().sum() for part in lm._counts(iter([batch])))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert counted == 70 * 40_001
+    assert peak < 130e6
